@@ -10,6 +10,10 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from mercato.operators import cleaning as C
+from mercato.operators import enrich as E
+from mercato.plans import analytics as A
+from mercato.plans import quality as Q
 from mercato.plans import reports as R
 from mercato.plans.report_suite import report_suite, suite_status
 from mercato.session import new_run_dir
@@ -110,3 +114,153 @@ def run_report_suite(spark: SparkSession, d: str) -> DataFrame:
     suite_status(rows, res.failures).coalesce(1).write.mode("overwrite").parquet(
         new_run_dir(spark, "report-suite-status"))
     return rows
+
+
+# Analytics -------------------------------------------------------------------
+
+def customer_lifetime_summary(spark: SparkSession, d: str) -> DataFrame:
+    return A.customer_lifetime_summary(_c(spark, d), _o(spark, d))
+
+
+def daily_revenue_by_market(spark: SparkSession, d: str) -> DataFrame:
+    return A.daily_revenue_by_market(_o(spark, d))
+
+
+def revenue_rollup_month_category_market(spark: SparkSession, d: str) -> DataFrame:
+    return A.revenue_rollup_month_category_market(_o(spark, d))
+
+
+def merchant_monthly_earnings(spark: SparkSession, d: str) -> DataFrame:
+    return A.merchant_monthly_earnings(_o(spark, d))
+
+
+def top_merchants_per_market(spark: SparkSession, d: str) -> DataFrame:
+    return A.top_merchants_per_market(_o(spark, d))
+
+
+def basket_size_distribution(spark: SparkSession, d: str) -> DataFrame:
+    return A.basket_size_distribution(_o(spark, d))
+
+
+def agent_scorecard(spark: SparkSession, d: str) -> DataFrame:
+    return A.agent_scorecard(_d(spark, d))
+
+
+def agent_name_collisions(spark: SparkSession, d: str) -> DataFrame:
+    return A.agent_name_collisions(_d(spark, d))
+
+
+def blocked_customer_exposure(spark: SparkSession, d: str) -> DataFrame:
+    return A.blocked_customer_exposure(_c(spark, d), _o(spark, d))
+
+
+def promo_code_usage(spark: SparkSession, d: str) -> DataFrame:
+    return A.promo_code_usage(_o(spark, d))
+
+
+def cancellation_reasons_by_market(spark: SparkSession, d: str) -> DataFrame:
+    return A.cancellation_reasons_by_market(_o(spark, d))
+
+
+def payment_mix_by_market(spark: SparkSession, d: str) -> DataFrame:
+    return A.payment_mix_by_market(_o(spark, d))
+
+
+def repeat_customer_rate_by_market(spark: SparkSession, d: str) -> DataFrame:
+    return A.repeat_customer_rate_by_market(_o(spark, d))
+
+
+def first_order_cohorts(spark: SparkSession, d: str) -> DataFrame:
+    return A.first_order_cohorts(_o(spark, d))
+
+
+def merchant_commission_due(spark: SparkSession, d: str) -> DataFrame:
+    return A.merchant_commission_due(_o(spark, d))
+
+
+def loyalty_redemption_by_market(spark: SparkSession, d: str) -> DataFrame:
+    return A.loyalty_redemption_by_market(_o(spark, d))
+
+
+def hourly_order_volume(spark: SparkSession, d: str) -> DataFrame:
+    return A.hourly_order_volume(_o(spark, d))
+
+
+def delivery_minutes_quantiles(spark: SparkSession, d: str) -> DataFrame:
+    return A.delivery_minutes_quantiles(_o(spark, d))
+
+
+def approx_distinct_customers_per_merchant(spark: SparkSession, d: str) -> DataFrame:
+    return A.approx_distinct_customers_per_merchant(_o(spark, d))
+
+
+def frequent_skus(spark: SparkSession, d: str) -> DataFrame:
+    return A.frequent_skus(_o(spark, d))
+
+
+def team_task_durations(spark: SparkSession, d: str) -> DataFrame:
+    return A.team_task_durations(_d(spark, d))
+
+
+def merchant_rating_summary(spark: SparkSession, d: str) -> DataFrame:
+    return A.merchant_rating_summary(_o(spark, d))
+
+
+def customer_balance_vs_spend(spark: SparkSession, d: str) -> DataFrame:
+    return A.customer_balance_vs_spend(_c(spark, d), _o(spark, d))
+
+
+def task_status_by_market(spark: SparkSession, d: str) -> DataFrame:
+    return A.task_status_by_market(_d(spark, d))
+
+
+def task_density_grid(spark: SparkSession, d: str) -> DataFrame:
+    return A.task_density_grid(_d(spark, d))
+
+
+def spend_by_customer(spark: SparkSession, d: str) -> DataFrame:
+    return A.spend_by_customer(_o(spark, d))
+
+
+# Quality ---------------------------------------------------------------------
+
+def orphan_order_lines(spark: SparkSession, d: str) -> DataFrame:
+    return Q.orphan_order_lines(_o(spark, d), _c(spark, d))
+
+
+def orphan_delivery_tasks(spark: SparkSession, d: str) -> DataFrame:
+    return Q.orphan_delivery_tasks(_d(spark, d), _o(spark, d))
+
+
+def order_amount_consistency(spark: SparkSession, d: str) -> DataFrame:
+    return Q.order_amount_consistency(_o(spark, d))
+
+
+def duplicate_row_report(spark: SparkSession, d: str) -> DataFrame:
+    return Q.duplicate_row_report(_c(spark, d), _o(spark, d), _d(spark, d))
+
+
+def customer_record_conflicts(spark: SparkSession, d: str) -> DataFrame:
+    return Q.customer_record_conflicts(_c(spark, d))
+
+
+def validate_required_customer_fields(spark: SparkSession, d: str) -> DataFrame:
+    return Q.validate_required_customer_fields(_c(spark, d))
+
+
+# Cleaning and enrichment -------------------------------------------------------
+
+def clean_delivery_order_ids(spark: SparkSession, d: str) -> DataFrame:
+    return C.clean_delivery_order_ids(_d(spark, d))
+
+
+def enrich_orders(spark: SparkSession, d: str) -> DataFrame:
+    return E.enrich_orders(_o(spark, d), _c(spark, d))
+
+
+def enrich_deliveries(spark: SparkSession, d: str) -> DataFrame:
+    return E.enrich_deliveries(_d(spark, d), _o(spark, d), _c(spark, d))
+
+
+def preview_enriched_orders(spark: SparkSession, d: str) -> DataFrame:
+    return E.enriched_order_preview(_o(spark, d), _c(spark, d))
