@@ -9,13 +9,17 @@ the session's shared work folder, never into ``data_dir``.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from mercato.operators import cleaning as C
 from mercato.operators import enrich as E
+from mercato.operators import landing as L
 from mercato.plans import analytics as A
+from mercato.plans import exports as X
 from mercato.plans import quality as Q
 from mercato.plans import reports as R
 from mercato.plans.report_suite import report_suite, suite_status
+from mercato.schemas import DELIVERY_FIELDS
 from mercato.session import new_run_dir
 from mercato.sources import tables as T
 
@@ -264,3 +268,70 @@ def enrich_deliveries(spark: SparkSession, d: str) -> DataFrame:
 
 def preview_enriched_orders(spark: SparkSession, d: str) -> DataFrame:
     return E.enriched_order_preview(_o(spark, d), _c(spark, d))
+
+
+# Landing exports -----------------------------------------------------------------
+
+def _lines(spark, d):
+    return T.landing_lines(spark, d)
+
+
+def discover_landing_files(spark: SparkSession, d: str) -> DataFrame:
+    return L.discover_landing_files(_lines(spark, d))
+
+
+def landing_file_row_counts(spark: SparkSession, d: str) -> DataFrame:
+    return L.landing_file_row_counts(_lines(spark, d))
+
+
+def rows_after_ledger_offset(spark: SparkSession, d: str) -> DataFrame:
+    return L.rows_after_ledger_offset(_lines(spark, d), T.ingest_ledger(spark, d))
+
+
+def normalize_export_headers(spark: SparkSession, d: str) -> DataFrame:
+    return L.normalize_export_headers(_lines(spark, d))
+
+
+def shrunk_or_vanished_files(spark: SparkSession, d: str) -> DataFrame:
+    return L.shrunk_or_vanished_files(T.ingest_ledger(spark, d), _lines(spark, d))
+
+
+def parse_order_exports(spark: SparkSession, d: str) -> DataFrame:
+    return X.parse_order_exports(_lines(spark, d))
+
+
+def parse_customer_exports(spark: SparkSession, d: str) -> DataFrame:
+    return X.parse_customer_exports(_lines(spark, d))
+
+
+def repair_delivery_exports(spark: SparkSession, d: str) -> DataFrame:
+    """Repaired delivery rows; also written as headed CSV under the work folder,
+    never into the landing folder."""
+    out = new_run_dir(spark, "repaired-deliveries")
+    repaired = X.repair_delivery_exports(_lines(spark, d))
+    repaired.write.mode("overwrite").parquet(out + "/rows")
+    rows = spark.read.parquet(out + "/rows")
+    header = ",".join(raw for raw, _, _ in DELIVERY_FIELDS)
+    csv_lines = rows.select(F.col("repaired").alias("value"))
+    spark.createDataFrame([(header,)], "value string").unionByName(csv_lines) \
+        .coalesce(1).write.mode("overwrite").text(out + "/csv")
+    return rows
+
+
+def quarantine_bad_delivery_lines(spark: SparkSession, d: str) -> DataFrame:
+    """Rejected delivery lines, kept as a table of their own under the work folder."""
+    out = new_run_dir(spark, "delivery-quarantine")
+    X.quarantine_bad_delivery_lines(_lines(spark, d)).write.mode("overwrite").parquet(out)
+    return spark.read.parquet(out)
+
+
+def late_order_lines(spark: SparkSession, d: str) -> DataFrame:
+    return X.late_order_lines(_lines(spark, d))
+
+
+def load_with_header_binding(spark: SparkSession, d: str) -> DataFrame:
+    return X.load_with_header_binding(_lines(spark, d))
+
+
+def infer_export_schema(spark: SparkSession, d: str) -> DataFrame:
+    return X.infer_export_schema(_lines(spark, d))
