@@ -55,10 +55,11 @@ def repair_kind(p: Column) -> Column:
             .when((n >= DELIVERY_WIDTH) & (n < SPLIT_WIDTH), F.lit("plain")))
 
 
-def repair_delivery_lines(data: DataFrame) -> DataFrame:
-    """file_name, line_no, repaired (30 fields joined by commas) and kind, for repairable lines."""
-    with_p = data.select("file_name", "line_no", pieces(F.col("line")).alias("_p"))
-    return (with_p.select("file_name", "line_no",
+def repair_delivery_lines(data: DataFrame, keep: tuple[str, ...] = ("file_name", "line_no")
+                          ) -> DataFrame:
+    """Kept columns, repaired (30 fields joined by commas) and kind, for repairable lines."""
+    with_p = data.select(*keep, pieces(F.col("line")).alias("_p"))
+    return (with_p.select(*keep,
                           F.array_join(repaired_fields(F.col("_p")), ",").alias("repaired"),
                           repair_kind(F.col("_p")).alias("kind"))
             .where(F.col("kind").isNotNull()))

@@ -16,12 +16,16 @@ from mercato.operators import enrich as E
 from mercato.operators import landing as L
 from mercato.plans import analytics as A
 from mercato.plans import exports as X
+from mercato.plans import ingest as I
 from mercato.plans import quality as Q
 from mercato.plans import reports as R
 from mercato.plans.report_suite import report_suite, suite_status
-from mercato.schemas import DELIVERY_FIELDS
+from mercato.schemas import (
+    CUSTOMER_SCHEMA, DELIVERY_FIELDS, ENRICHED_DELIVERY_SCHEMA, ENRICHED_ORDER_SCHEMA,
+)
 from mercato.session import new_run_dir
 from mercato.sources import tables as T
+from mercato.sources.warehouse import Warehouse
 
 
 def _c(spark, d):
@@ -335,3 +339,59 @@ def load_with_header_binding(spark: SparkSession, d: str) -> DataFrame:
 
 def infer_export_schema(spark: SparkSession, d: str) -> DataFrame:
     return X.infer_export_schema(_lines(spark, d))
+
+
+# Ingestion -------------------------------------------------------------------------
+# Each run loads into a fresh warehouse folder under the shared work folder,
+# starting from the tables and ledger in ``d``; ``d`` itself is only read.
+
+def _warehouse(spark, d):
+    return Warehouse(spark, new_run_dir(spark, "warehouse"), base_dir=d)
+
+
+def _write_status(spark, wh, res):
+    res.status.coalesce(1).write.mode("overwrite").parquet(f"{wh.root}/runs/version={res.version}")
+
+
+def ingest_customer_files(spark: SparkSession, d: str) -> DataFrame:
+    wh = _warehouse(spark, d)
+    res = I.run_ingest(wh, _lines(spark, d), entities=("customers",))
+    _write_status(spark, wh, res)
+    return res.appended["customer_records"].select(*CUSTOMER_SCHEMA.fieldNames())
+
+
+def ingest_order_files(spark: SparkSession, d: str) -> DataFrame:
+    wh = _warehouse(spark, d)
+    res = I.run_ingest(wh, _lines(spark, d), entities=("customers", "orders"))
+    _write_status(spark, wh, res)
+    return res.appended["order_lines"].select(*ENRICHED_ORDER_SCHEMA.fieldNames())
+
+
+def ingest_delivery_files(spark: SparkSession, d: str) -> DataFrame:
+    wh = _warehouse(spark, d)
+    res = I.run_ingest(wh, _lines(spark, d))
+    _write_status(spark, wh, res)
+    return res.appended["delivery_tasks"].select(*ENRICHED_DELIVERY_SCHEMA.fieldNames())
+
+
+def run_full_ingest(spark: SparkSession, d: str) -> DataFrame:
+    wh = _warehouse(spark, d)
+    res = I.run_ingest(wh, _lines(spark, d))
+    return res.status
+
+
+def ledger_after_run(spark: SparkSession, d: str) -> DataFrame:
+    wh = _warehouse(spark, d)
+    return I.run_ingest(wh, _lines(spark, d)).ledger
+
+
+def resume_after_failure(spark: SparkSession, d: str) -> DataFrame:
+    return I.resume_after_failure(_warehouse(spark, d), _lines(spark, d))
+
+
+def reset_entity_ledger(spark: SparkSession, d: str, entity: str = "orders") -> DataFrame:
+    return I.reset_entity(_warehouse(spark, d), entity)
+
+
+def upsert_changed_orders(spark: SparkSession, d: str) -> DataFrame:
+    return I.upsert_orders(_warehouse(spark, d), _lines(spark, d))
