@@ -26,6 +26,8 @@ from mercato.schemas import (
 from mercato.session import new_run_dir
 from mercato.sources import tables as T
 from mercato.sources.warehouse import Warehouse
+from mercato.streaming import continuous as CI
+from mercato.streaming import revenue as SR
 
 
 def _c(spark, d):
@@ -395,3 +397,22 @@ def reset_entity_ledger(spark: SparkSession, d: str, entity: str = "orders") ->
 
 def upsert_changed_orders(spark: SparkSession, d: str) -> DataFrame:
     return I.upsert_orders(_warehouse(spark, d), _lines(spark, d))
+
+
+# Streaming -------------------------------------------------------------------------
+
+def continuous_ingest(spark: SparkSession, d: str) -> DataFrame:
+    """Stream the landing lines table through continuous ingestion until drained."""
+    wh = _warehouse(spark, d)
+    stream = CI.landing_stream(spark, d, pattern="landing_lines.parquet")
+    return CI.run_continuous_ingest(wh, stream, f"{wh.root}/checkpoints/continuous_ingest")
+
+
+def streaming_revenue_by_category(spark: SparkSession, d: str) -> DataFrame:
+    """Stream the landing lines table through the running revenue totals until drained."""
+    run = new_run_dir(spark, "streaming-revenue")
+    stream = CI.landing_stream(spark, d, pattern="landing_lines.parquet")
+    query = SR.start_streaming_revenue(stream, T.ingest_ledger(spark, d), f"{run}/checkpoint",
+                                       f"{run}/totals", trigger={"availableNow": True})
+    query.awaitTermination()
+    return spark.read.parquet(f"{run}/totals")
