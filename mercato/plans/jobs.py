@@ -11,6 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from mercato.operators import changes as CH
 from mercato.operators import cleaning as C
 from mercato.operators import enrich as E
 from mercato.operators import landing as L
@@ -19,11 +20,13 @@ from mercato.plans import exports as X
 from mercato.plans import ingest as I
 from mercato.plans import quality as Q
 from mercato.plans import reports as R
+from mercato.plans import sql as S
 from mercato.plans.report_suite import report_suite, suite_status
 from mercato.schemas import (
     CUSTOMER_SCHEMA, DELIVERY_FIELDS, ENRICHED_DELIVERY_SCHEMA, ENRICHED_ORDER_SCHEMA,
 )
 from mercato.session import new_run_dir
+from mercato.sources import jdbc as J
 from mercato.sources import tables as T
 from mercato.sources.warehouse import Warehouse
 from mercato.streaming import continuous as CI
@@ -416,3 +419,27 @@ def streaming_revenue_by_category(spark: SparkSession, d: str) -> DataFrame:
                                        f"{run}/totals", trigger={"availableNow": True})
     query.awaitTermination()
     return spark.read.parquet(f"{run}/totals")
+
+
+# Sources, SQL and change detection -------------------------------------------------
+
+def warehouse_jdbc_round_trip(spark: SparkSession, d: str) -> DataFrame:
+    """Append the customer table to a new JDBC table, then read it back in parallel ranges.
+
+    Runs against an in-memory Derby database inside this JVM, so it needs no
+    server; point ``url`` at a real database with the same helpers in production.
+    """
+    import uuid
+
+    url = J.embedded_derby_url("mercato_" + uuid.uuid4().hex[:10])
+    table = "CUSTOMER_RECORDS"
+    J.append_with_key(_c(spark, d), url, table, J.DERBY_PROPERTIES)
+    return J.read_parallel(spark, url, table, num_partitions=4, properties=J.DERBY_PROPERTIES)
+
+
+def ad_hoc_sql(spark: SparkSession, d: str, sql: str = S.AD_HOC_SQL) -> DataFrame:
+    return S.run_sql(spark, sql, _c(spark, d), _o(spark, d), _d(spark, d))
+
+
+def detect_changed_files(spark: SparkSession, d: str) -> DataFrame:
+    return CH.detect_changed_files(T.file_snapshots(spark, d))
