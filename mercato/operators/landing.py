@@ -36,15 +36,17 @@ def discover_landing_files(lines: DataFrame) -> DataFrame:
 
 def file_stats(lines: DataFrame) -> DataFrame:
     """One row per data file: name facts, data_rows, closing-line number and write times."""
+    # Only numeric aggregates, so Spark keeps a hash aggregate with map-side
+    # combining (the final line is ']' exactly when the last ']' line is the last line).
     per_file = (lines.where(is_data_file_name("file_name"))
                 .groupBy("file_name")
                 .agg(F.count(F.when(F.col("line_no") > 0, 1)).alias("after_header"),
                      F.max("line_no").alias("last_no"),
-                     F.max_by("line", "line_no").alias("last_line"),
+                     F.max(F.when(F.col("line") == "]", F.col("line_no"))).alias("last_bracket"),
                      F.min("written_at").alias("first_written"),
                      F.max("written_at").alias("last_written")))
     is_json = F.col("file_name").endswith("json")
-    closing = is_json & (F.col("last_line") == "]") & (F.col("last_no") > 0)
+    closing = is_json & (F.col("last_bracket") == F.col("last_no")) & (F.col("last_no") > 0)
     return per_file.select(
         "file_name", entity_of_name("file_name").alias("entity"),
         extension_of_name("file_name").alias("file_format"),

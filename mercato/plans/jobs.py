@@ -21,7 +21,7 @@ from mercato.plans import ingest as I
 from mercato.plans import quality as Q
 from mercato.plans import reports as R
 from mercato.plans import sql as S
-from mercato.plans.report_suite import report_suite, suite_status
+from mercato.plans import report_suite as RS
 from mercato.schemas import (
     CUSTOMER_SCHEMA, DELIVERY_FIELDS, ENRICHED_DELIVERY_SCHEMA, ENRICHED_ORDER_SCHEMA,
 )
@@ -119,12 +119,12 @@ def sales_by_payment_method(spark: SparkSession, d: str) -> DataFrame:
     return R.sales_by_payment_method(_o(spark, d))
 
 
-def run_report_suite(spark: SparkSession, d: str) -> DataFrame:
+def report_suite(spark: SparkSession, d: str) -> DataFrame:
     """All reports in one long table; each report's row count or failure is
     written beside the run as a small status table."""
-    res = report_suite(_c(spark, d), _o(spark, d), _d(spark, d))
+    res = RS.report_suite(_c(spark, d), _o(spark, d), _d(spark, d))
     rows = res.rows.checkpoint(eager=True)
-    suite_status(rows, res.failures).coalesce(1).write.mode("overwrite").parquet(
+    RS.suite_status(rows, res.failures).coalesce(1).write.mode("overwrite").parquet(
         new_run_dir(spark, "report-suite-status"))
     return rows
 

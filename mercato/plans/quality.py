@@ -76,7 +76,7 @@ def order_amount_consistency(orders: DataFrame, tolerance: float = 0.005) -> Dat
         F.countDistinct("sub_total").alias("sub_totals"),
         F.min("sub_total").alias("one_sub_total"),
         F.sum("total_price").alias("line_total"))
-    line_total = F.coalesce(F.col("line_total"), F.lit(0.0))
+    line_total = F.col("line_total")
     issue = (F.when(F.col("null_amounts") > 0, "missing_line_amount")
              .when(F.col("sub_totals") == 0, "missing_sub_total")
              .when(F.col("sub_totals") > 1, "conflicting_sub_total")
@@ -93,7 +93,7 @@ WITH d AS (SELECT DISTINCT * FROM order_lines WHERE order_id IS NOT NULL),
 p AS (SELECT order_id, count(*) AS lines,
              count(*) FILTER (WHERE total_price IS NULL) AS null_amounts,
              count(DISTINCT sub_total) AS sub_totals, min(sub_total) AS one_sub_total,
-             coalesce(sum(total_price), 0.0) AS line_total
+             sum(total_price) AS line_total
       FROM d GROUP BY order_id),
 i AS (SELECT *, CASE WHEN null_amounts > 0 THEN 'missing_line_amount'
                      WHEN sub_totals = 0 THEN 'missing_sub_total'

@@ -77,3 +77,51 @@ def test_normalize_columns_keeps_other_characters(spark):
                                             "`Total_Time_Taken(min)` int")
     assert normalize_columns(df).columns == ["number_of_employees", "distance_(in_km)",
                                              "total_time_taken(min)"]
+
+
+def test_file_readers_round_trip(spark, scratch, sf0001):
+    import json as _json
+
+    from mercato.schemas import CUSTOMER_FIELDS, ORDER_FIELDS
+    from mercato.sources.files import read_by_format
+
+    folder = os.path.join(scratch, "exports")
+    os.makedirs(folder)
+    customers = tables.customer_records(spark, sf0001).where("market = 1").orderBy(
+        "customer_id").limit(20).collect()
+    with open(os.path.join(folder, "Market 1 Customers.json"), "w") as f:
+        recs = [{raw: r[name] for raw, name, _ in CUSTOMER_FIELDS} for r in customers]
+        f.write(_json.dumps(recs, indent=1))
+    source = tables.order_lines(spark, sf0001).where("market = 2")
+    for c in ("order_time", "pickup_time", "delivery_time"):  # exports carry whole seconds
+        source = source.withColumn(c, F.date_trunc("second", c))
+    orders = spark.createDataFrame(source.limit(30).collect(), source.schema)
+    staged = os.path.join(scratch, "staged")
+    (orders.drop("market").toDF(*[raw for raw, _, _ in ORDER_FIELDS]).coalesce(1).write
+     .option("header", "true").option("escape", '"')
+     .option("timestampFormat", "yyyy-MM-dd HH:mm:ss").csv(staged))
+    part = [p for p in os.listdir(staged) if p.endswith(".csv")][0]
+    os.rename(os.path.join(staged, part), os.path.join(folder, "Market 2 Orders.csv"))
+
+    got_c = read_by_format(spark, [os.path.join(folder, "Market 1 Customers.json")],
+                           CUSTOMER_FIELDS)
+    assert {r.market for r in got_c.collect()} == {1}
+    assert normalise([tuple(r)[:9] for r in got_c.drop("file_name", "file_format").collect()]) \
+        == normalise([tuple(r) for r in customers])
+    got_o = read_by_format(spark, [os.path.join(folder, "Market 2 Orders.csv")], ORDER_FIELDS)
+    want = [tuple(r) for r in orders.collect()]
+    assert normalise([tuple(r) for r in got_o.drop("file_name", "file_format").collect()]) \
+        == normalise(want)
+
+
+def test_catalog_tables(spark, scratch):
+    from mercato.sources import catalog
+
+    catalog.create_tables(spark, "mercato_test_db", os.path.join(scratch, "db"))
+    names = {r.tableName for r in catalog.show_tables(spark, "mercato_test_db").collect()}
+    assert names >= {"customer_records", "order_lines", "delivery_tasks"}
+    cols = [r.col_name for r in catalog.describe_table(spark, "mercato_test_db",
+                                                       "customer_records").collect()]
+    assert "customer_id" in cols and "market" in cols
+    catalog.drop_tables(spark, "mercato_test_db")
+    assert catalog.show_tables(spark, "mercato_test_db").count() == 0
