@@ -38,6 +38,7 @@ def read_csv_typed(spark: SparkSession, paths: list[str], raw_schema: T.StructTy
     """Headed CSV bound by position to a declared schema."""
     reader = (spark.read.schema(raw_schema).option("header", "true").option("mode", "PERMISSIVE")
               .option("escape", '"').option("timestampFormat", timestamp_format)
+              .option("ignoreLeadingWhiteSpace", "false").option("ignoreTrailingWhiteSpace", "false")
               .option("enforceSchema", "true"))
     return _with_name(reader.csv(paths))
 

@@ -98,7 +98,8 @@ def test_file_readers_round_trip(spark, scratch, sf0001):
     orders = spark.createDataFrame(source.limit(30).collect(), source.schema)
     staged = os.path.join(scratch, "staged")
     (orders.drop("market").toDF(*[raw for raw, _, _ in ORDER_FIELDS]).coalesce(1).write
-     .option("header", "true").option("escape", '"')
+     .option("header", "true").option("escape", '"').option("ignoreLeadingWhiteSpace", "false")
+     .option("ignoreTrailingWhiteSpace", "false")
      .option("timestampFormat", "yyyy-MM-dd HH:mm:ss").csv(staged))
     part = [p for p in os.listdir(staged) if p.endswith(".csv")][0]
     os.rename(os.path.join(staged, part), os.path.join(folder, "Market 2 Orders.csv"))
