@@ -33,7 +33,8 @@ def create_tables(spark: SparkSession, database: str, location: str | None = Non
 
 
 def show_tables(spark: SparkSession, database: str) -> DataFrame:
-    return spark.sql(f"SHOW TABLES IN `{database}`")
+    """Tables of the database (the session's temporary views left out)."""
+    return spark.sql(f"SHOW TABLES IN `{database}`").where("NOT isTemporary")
 
 
 def describe_table(spark: SparkSession, database: str, name: str) -> DataFrame:
