@@ -5,8 +5,10 @@ line; a customer id stored several times repeats its lines. Deliveries reach
 the customer through their order in two hops and get exactly one attribute set
 per task: the least of the candidates their order's lines would get.
 
-Both joins send rows with a null key straight to the output without a shuffle,
-so a null (or empty) key holding a large share of the rows cannot skew the join.
+Both joins read their left side once and give rows with a null key a
+salted stand-in key that can never match, so null keys spread over all
+partitions instead of piling into one; a hot real key is split by adaptive
+execution's skew-join handling.
 """
 
 from __future__ import annotations
@@ -25,13 +27,28 @@ def _null_attrs():
     return [F.lit(None).cast(t).alias(n) for n, t in _ATTR_TYPES.items()]
 
 
+_SALTS = 1 << 16
+
+
+def left_join_spreading_nulls(left: DataFrame, right: DataFrame, key: str,
+                              right_cols: list[str]) -> DataFrame:
+    """``left`` LEFT JOIN ``right`` on ``key`` (exact equality; null keys never match).
+
+    Rows with a null key get a salted key (a per-row hash) and a null flag that no
+    right row has, so they keep their null attributes while spreading evenly.
+    """
+    salt = (F.pmod(F.xxhash64(*[F.col(c) for c in left.columns]), F.lit(_SALTS))).cast("string")
+    lk = left.select("*", F.coalesce(F.col(key), salt).alias("_jk"),
+                     F.col(key).isNull().alias("_jnull"))
+    rk = right.select(F.col(key).alias("_jk"), F.lit(False).alias("_jnull"), *right_cols) \
+        .where(F.col("_jk").isNotNull())
+    return lk.join(rk, ["_jk", "_jnull"], "left").select(*left.columns, *right_cols)
+
+
 def enrich_orders(orders: DataFrame, customers: DataFrame, key: str = "customer_id") -> DataFrame:
     """Order lines with created_at, last_used_platform, loyalty_points, is_blocked added."""
     attrs = customers.select(F.col("customer_id").alias(key), *CUSTOMER_ATTRIBUTES)
-    with_key = orders.where(F.col(key).isNotNull())
-    matched = with_key.join(attrs, key, "left").select(*orders.columns, *CUSTOMER_ATTRIBUTES)
-    no_key = orders.where(F.col(key).isNull()).select(*orders.columns, *_null_attrs())
-    return matched.unionByName(no_key)
+    return left_join_spreading_nulls(orders, attrs, key, CUSTOMER_ATTRIBUTES)
 
 
 def least_attributes_per_order(orders: DataFrame, customers: DataFrame) -> DataFrame:
@@ -59,10 +76,7 @@ def enrich_deliveries(deliveries: DataFrame, orders: DataFrame, customers: DataF
     tasks = deliveries.withColumn("order_id", first_digit_run("order_id")) if clean_ids \
         else deliveries
     per_order = least_attributes_per_order(orders, customers)
-    keyed = tasks.where(F.col("order_id").isNotNull())
-    matched = keyed.join(per_order, "order_id", "left").select(*tasks.columns, *CUSTOMER_ATTRIBUTES)
-    rest = tasks.where(F.col("order_id").isNull()).select(*tasks.columns, *_null_attrs())
-    return matched.unionByName(rest)
+    return left_join_spreading_nulls(tasks, per_order, "order_id", CUSTOMER_ATTRIBUTES)
 
 
 def enriched_order_preview(orders: DataFrame, customers: DataFrame, n: int = 100) -> DataFrame:
