@@ -43,11 +43,16 @@ def parse_csv_line(line: Column, schema: T.StructType, options: dict | None = No
     return F.from_csv(line, schema.simpleString(), {**CSV_READ_OPTIONS, **(options or {})})
 
 
-def csv_text_fields(line: Column, width: int) -> Column:
-    """The first ``width`` fields of a CSV line as an array of text (quoting honoured)."""
+def with_csv_text_fields(df: DataFrame, line: str, width: int, out: str,
+                         keep: list[str]) -> DataFrame:
+    """Kept columns plus ``out``: the first ``width`` fields of a CSV line as an array of text.
+
+    The line is parsed once in its own projection; the array is built from that
+    result in the next, so the parser does not run once per field.
+    """
     as_text = T.StructType([T.StructField(f"f{i}", T.StringType()) for i in range(width)])
-    parsed = parse_csv_line(line, as_text)
-    return F.array(*[parsed[f"f{i}"] for i in range(width)])
+    parsed = df.select(*keep, parse_csv_line(F.col(line), as_text).alias("_fields"))
+    return parsed.select(*keep, F.array(*[F.col(f"_fields.f{i}") for i in range(width)]).alias(out))
 
 
 def parse_order_lines(data: DataFrame, keep: tuple[str, ...] = ("file_name", "line_no")) -> DataFrame:

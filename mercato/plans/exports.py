@@ -7,8 +7,8 @@ from pyspark.sql import functions as F
 
 from mercato.operators import landing as L
 from mercato.operators.parse import (
-    ORDER_LINE_SCHEMA, csv_text_fields, parse_csv_line, parse_customer_records, parse_order_lines,
-    parse_order_lines_by_header,
+    ORDER_LINE_SCHEMA, parse_csv_line, parse_customer_records, parse_order_lines,
+    parse_order_lines_by_header, with_csv_text_fields,
 )
 from mercato.operators.repair import (
     delivery_export_lines, quarantine_delivery_lines, repair_delivery_lines,
@@ -102,7 +102,7 @@ def infer_export_schema(lines: DataFrame) -> DataFrame:
                        .alias("position", "raw_name")))
     width = headers.agg(F.max("position")).first()[0]
     width = 1 if width is None else width + 1
-    cells = csv.select("file_name", csv_text_fields(F.col("line"), width).alias("_a"))
+    cells = with_csv_text_fields(csv, "line", width, "_a", ["file_name"])
     values = cells.select("file_name", F.posexplode("_a").alias("position", "value"))
     v = F.col("value")
     typed = values.groupBy("file_name", "position").agg(
