@@ -106,15 +106,14 @@ class Warehouse:
 
     # commit log ---------------------------------------------------------------
     def _published(self) -> list[int]:
+        """Published commit numbers, from one listing of their _SUCCESS markers."""
         out = []
-        for d in fs.list_dirs(self.spark, f"{self.root}/commits"):
-            if d.startswith("version="):
-                try:
-                    n = int(d.split("=", 1)[1])
-                except ValueError:
-                    continue
-                if fs.exists(self.spark, f"{self.root}/commits/{d}/_SUCCESS"):
-                    out.append(n)
+        for path in fs.glob_names(self.spark, f"{self.root}/commits/version=*/_SUCCESS"):
+            part = path.rstrip("/").split("/")[-2]
+            try:
+                out.append(int(part.split("=", 1)[1]))
+            except (IndexError, ValueError):
+                continue
         return sorted(out)
 
     def version(self) -> int:
@@ -124,19 +123,43 @@ class Warehouse:
     def begin(self) -> Commit:
         return Commit(self, self.version() + 1)
 
+    def _log(self, version: int) -> list[tuple[int, str, str, str]]:
+        """(version, table, action, attempt) of every published commit up to ``version``.
+
+        The log is metadata, a few rows per commit, read in one job and kept per
+        version: published commits never change.
+        """
+        cached = getattr(self, "_log_cache", None)
+        if cached is not None and cached[0] == version:
+            return cached[1]
+        published = [n for n in self._published() if n <= version]
+        rows = []
+        if published:
+            paths = [f"{self.root}/commits/version={n}" for n in published]
+            with_version = T.StructType(COMMIT_SCHEMA.fields
+                                        + [T.StructField("version", T.IntegerType())])
+            log = (self.spark.read.schema(with_version)
+                   .option("basePath", f"{self.root}/commits").parquet(*paths))
+            rows = [(r.version, r.table_name, r.action, r.attempt) for r in log.collect()]
+        self._log_cache = (version, sorted(rows))
+        return self._log_cache[1]
+
     def _actions(self, name: str, version: int) -> list[tuple[int, str, str]]:
-        """(version, action, attempt) of a table's published commits up to version.
+        """(version, action, attempt) of a table's published commits up to version."""
+        return [(n, a, att) for n, t, a, att in self._log(version) if t == name]
 
-        The commit log is metadata (a few rows per commit), read on the driver.
+    def compact(self, name: str) -> int:
+        """Rewrite a table's live rows as one attempt folder in a new commit; returns it.
+
+        Long-running loads leave one small folder per commit; compaction keeps
+        reads cheap. Rows, lineage and the ledger are unchanged.
         """
-        out = []
-        for n in self._published():
-            if n > version:
-                continue
-            rows = self.spark.read.schema(COMMIT_SCHEMA).parquet(
-                f"{self.root}/commits/version={n}").where(F.col("table_name") == name).collect()
-            out += [(n, r.action, r.attempt) for r in rows]
-        return sorted(out)
+        rows = self.table(name, lineage=True, stored=True)
+        commit = self.begin()
+        commit.reset(name)
+        commit.append(name, rows)
+        commit.publish(self.ledger())
+        return commit.version
 
     # reads --------------------------------------------------------------------
     def _base(self, name: str) -> DataFrame | None:

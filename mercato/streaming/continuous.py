@@ -3,8 +3,9 @@
 Landing lines arrive as a stream (new files and lines appended to files
 already seen). Each micro-batch:
 
-1. writes its lines to ``landing_store/epoch=<id>`` (overwrite, so a replayed
-   epoch rewrites the same folder);
+1. writes its lines to ``landing_store/epoch=<id>/bucket=<b>`` (overwrite, so a
+   replayed epoch rewrites the same folder), bucketed by a hash of the file name
+   so that later batches read only the buckets of the files they touch;
 2. takes the view of every file the batch touched, all of its lines seen so far,
    keeping only files whose lines 0..max have all arrived (a file whose later
    lines overtook earlier ones waits until the gap is filled, so a file's data
@@ -30,6 +31,11 @@ from mercato.sources.tables import LANDING_SCHEMA
 from mercato.sources.warehouse import Warehouse
 
 _LANDING_COLS = LANDING_SCHEMA.fieldNames()
+STORE_BUCKETS = 64
+
+
+def _bucket(name_col) -> F.Column:
+    return F.pmod(F.xxhash64(name_col), F.lit(STORE_BUCKETS)).cast("int")
 
 
 def landing_stream(spark: SparkSession, folder: str, pattern: str | None = None,
@@ -47,9 +53,12 @@ def _store(wh: Warehouse) -> str:
     return f"{wh.root}/landing_store"
 
 
-def _seen_lines(wh: Warehouse) -> DataFrame:
-    return (wh.spark.read.schema(LANDING_SCHEMA).parquet(_store(wh)).select(*_LANDING_COLS)
-            .dropDuplicates(["file_name", "line_no"]))
+def _seen_lines(wh: Warehouse, buckets: list[int] | None = None) -> DataFrame:
+    """Every landing line seen so far (optionally only some buckets), once each."""
+    stored = wh.spark.read.parquet(_store(wh))
+    if buckets is not None:
+        stored = stored.where(F.col("bucket").isin(buckets))  # partition pruning
+    return stored.select(*_LANDING_COLS).dropDuplicates(["file_name", "line_no"])
 
 
 def gapless_files(view: DataFrame) -> DataFrame:
@@ -68,9 +77,15 @@ def start_continuous_ingest(wh: Warehouse, lines: DataFrame, checkpoint: str,
 
     def process(batch: DataFrame, epoch_id: int) -> None:
         path = f"{_store(wh)}/epoch={epoch_id}"
-        batch.select(*_LANDING_COLS).write.mode("overwrite").parquet(path)
-        touched = spark.read.schema(LANDING_SCHEMA).parquet(path).select("file_name").distinct()
-        view = gapless_files(_seen_lines(wh).join(touched, "file_name", "left_semi"))
+        (batch.select(*_LANDING_COLS, _bucket(F.col("file_name")).alias("bucket"))
+         .write.mode("overwrite").partitionBy("bucket").parquet(path))
+        written = spark.read.parquet(path)
+        touched = written.select("file_name").distinct()
+        # At most STORE_BUCKETS small numbers come back to the driver.
+        buckets = [r.bucket for r in written.select("bucket").distinct().collect()]
+        if not buckets:
+            return
+        view = gapless_files(_seen_lines(wh, buckets).join(touched, "file_name", "left_semi"))
         run_ingest(wh, view)
 
     writer = (lines.writeStream.foreachBatch(process)

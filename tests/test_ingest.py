@@ -190,3 +190,18 @@ def test_upsert_is_idempotent_and_replaces_orders(spark, scratch, sf001):
                  .groupBy("order_id").agg(F.countDistinct("_source_file").alias("files")))
     assert per_order.where("files > 1").count() == 0
     assert per_order.count() == len(ids)
+
+
+def test_compaction_keeps_rows_and_ledger(spark, scratch, sf001):
+    wh = _wh(spark, scratch, sf001)
+    lines = tables.landing_lines(spark, sf001)
+    I.run_ingest(wh, lines)
+    before = {t: normalise(wh.table(t, lineage=True).collect())
+              for t in ("customer_records", "delivery_tasks")}
+    ledger = normalise(wh.ledger().collect())
+    for t in before:
+        wh.compact(t)
+    assert {t: normalise(wh.table(t, lineage=True).collect()) for t in before} == before
+    assert normalise(wh.ledger().collect()) == ledger
+    again = I.run_ingest(wh, lines)
+    assert again.status.agg(F.sum("loaded")).first()[0] == 0
