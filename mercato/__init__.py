@@ -12,5 +12,3 @@ Layout:
   plans/      reports, analytics, data-quality checks and ingestion jobs
   streaming/  Structured Streaming drivers for continuous ingestion
 """
-
-__all__ = ["schemas"]

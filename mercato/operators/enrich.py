@@ -71,10 +71,18 @@ def least_attributes_per_order(orders: DataFrame, customers: DataFrame) -> DataF
 
 
 def enrich_deliveries(deliveries: DataFrame, orders: DataFrame, customers: DataFrame,
-                      clean_ids: bool = True) -> DataFrame:
-    """Each delivery task once, its order_id cleaned, with its order's least attribute set."""
+                      clean_ids: bool = True, only_referenced_orders: bool = False) -> DataFrame:
+    """Each delivery task once, its order_id cleaned, with its order's least attribute set.
+
+    With ``only_referenced_orders`` (for a batch of new tasks against a large
+    order table), orders are first semi-joined to the tasks' order numbers, so
+    only the referenced orders are aggregated.
+    """
     tasks = deliveries.withColumn("order_id", first_digit_run("order_id")) if clean_ids \
         else deliveries
+    if only_referenced_orders:
+        wanted = tasks.where(F.col("order_id").isNotNull()).select("order_id").distinct()
+        orders = orders.select("order_id", "customer_id").join(wanted, "order_id", "left_semi")
     per_order = least_attributes_per_order(orders, customers)
     return left_join_spreading_nulls(tasks, per_order, "order_id", CUSTOMER_ATTRIBUTES)
 

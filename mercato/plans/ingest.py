@@ -132,7 +132,8 @@ def run_ingest(wh: Warehouse, lines: DataFrame, entities=ENTITIES,
                            F.col("line_no").alias("_source_line")))
             typed = _lineage(parse_repaired_deliveries(repair_delivery_lines(lines_d, keep=KEEP),
                                                        keep=KEEP))
-            enriched = enrich_deliveries(typed, orders_all, customers_all, clean_ids=False)
+            enriched = enrich_deliveries(typed, orders_all, customers_all, clean_ids=False,
+                                         only_referenced_orders=True)
             appended["delivery_tasks"] = commit.append("delivery_tasks", enriched)
         except Exception as exc:
             failures["deliveries"] = f"{type(exc).__name__}: {exc}"[:500]
