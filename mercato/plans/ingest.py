@@ -80,7 +80,6 @@ def _loaded_per_file(appended: DataFrame) -> DataFrame:
 def run_ingest(wh: Warehouse, lines: DataFrame, entities=ENTITIES,
                stop_after_tables: bool = False) -> IngestResult:
     """Load the new rows of the landing view into the warehouse; one status row per file."""
-    spark = wh.spark
     ledger = wh.ledger()
     # Per-file facts are one row per file: checkpointed so every use sees one computation.
     stats = file_stats(lines).checkpoint(eager=True)
