@@ -87,6 +87,17 @@ def enrich_deliveries(deliveries: DataFrame, orders: DataFrame, customers: DataF
     return left_join_spreading_nulls(tasks, per_order, "order_id", CUSTOMER_ATTRIBUTES)
 
 
+def enrich_deliveries_plain(deliveries: DataFrame, enriched_orders: DataFrame) -> DataFrame:
+    """Deliveries joined to every enriched line of their order (one row per task and line).
+
+    The plain two-hop join: a task repeats once per line of its order, which
+    inflates delivery totals; ``enrich_deliveries`` gives one row per task instead.
+    """
+    tasks = deliveries.withColumn("order_id", first_digit_run("order_id"))
+    attrs = enriched_orders.select("order_id", *CUSTOMER_ATTRIBUTES)
+    return tasks.join(attrs, "order_id", "left").select(*tasks.columns, *CUSTOMER_ATTRIBUTES)
+
+
 def enriched_order_preview(orders: DataFrame, customers: DataFrame, n: int = 100) -> DataFrame:
     """First n enriched rows of (order_id, customer_id, last_used_platform), ascending, nulls first."""
     rows = enrich_orders(orders.select("order_id", "customer_id"), customers) \

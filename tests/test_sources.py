@@ -126,3 +126,36 @@ def test_catalog_tables(spark, scratch):
     assert "customer_id" in cols and "market" in cols
     catalog.drop_tables(spark, "mercato_test_db")
     assert catalog.show_tables(spark, "mercato_test_db").count() == 0
+
+
+def test_list_landing_files(spark, scratch):
+    from mercato.sources.landing_files import files_per_entity, list_landing_files
+
+    folder = os.path.join(scratch, "landing")
+    os.makedirs(folder)
+    for name in ["Market 1 Customers Orders.csv", "notes.txt", "Market 1 Orders.CSV",
+                 "Market 2 Orders.v2.csv", "Market 3 Deliveries.json"]:
+        with open(os.path.join(folder, name), "w") as f:
+            f.write("x\n")
+    got = {r.file_name: (r.entity, r.file_format, r.market) for r in
+           list_landing_files(spark, folder).collect()}
+    assert got == {"Market 1 Customers Orders.csv": ("customers", "csv", 1),
+                   "Market 2 Orders.v2.csv": ("orders", "csv", 2),
+                   "Market 3 Deliveries.json": ("deliveries", "json", 3)}
+    counts = {r.entity: r.files for r in files_per_entity(list_landing_files(spark, folder))
+              .collect()}
+    assert counts == {"customers": 1, "orders": 1, "deliveries": 1}
+
+
+def test_plain_delivery_join_repeats_tasks(spark):
+    from mercato.operators.enrich import enrich_deliveries, enrich_deliveries_plain, enrich_orders
+
+    orders = spark.createDataFrame([("7", "c"), ("7", "c"), ("7", "c")],
+                                   "order_id string, customer_id string")
+    customers = spark.createDataFrame([("c", "2024", "iOS", 1, False)],
+                                      "customer_id string, created_at string, "
+                                      "last_used_platform string, loyalty_points int, "
+                                      "is_blocked boolean")
+    tasks = spark.createDataFrame([("t", "ORD-7-1")], "task_id string, order_id string")
+    assert enrich_deliveries(tasks, orders, customers).count() == 1
+    assert enrich_deliveries_plain(tasks, enrich_orders(orders, customers)).count() == 3
