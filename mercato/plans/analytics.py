@@ -287,7 +287,7 @@ FROM p GROUP BY market
 def basket_size_distribution(orders: DataFrame) -> DataFrame:
     """Orders per number of distinct lines, and their share of all orders.
 
-    Needs a checkpoint folder on the session (see ``mercato.session.shared_work_dir``).
+    Checkpoints the small per-size table (see ``mercato.session.shared_work_dir``).
     """
     from mercato.functions.rows import row_fingerprint
 
@@ -295,7 +295,8 @@ def basket_size_distribution(orders: DataFrame) -> DataFrame:
              .select("order_id", row_fingerprint(orders).alias("fp")).distinct())
     per_order = lines.groupBy("order_id").agg(_count().alias("basket_lines"))
     # One row per basket size: checkpointed, its total is read back as a single number.
-    sizes = per_order.groupBy("basket_lines").agg(_count().alias("orders")).checkpoint(eager=True)
+    sizes = per_order.groupBy("basket_lines").agg(_count().alias("orders"))
+    sizes = sizes.checkpoint(eager=True)
     total = sizes.agg(F.sum("orders")).first()[0] or 0
     return sizes.withColumn("share", F.col("orders") / F.lit(total).cast("double"))
 

@@ -123,7 +123,7 @@ def report_suite(spark: SparkSession, d: str) -> DataFrame:
     """All reports in one long table; each report's row count or failure is
     written beside the run as a small status table."""
     res = RS.report_suite(_c(spark, d), _o(spark, d), _d(spark, d))
-    rows = res.rows.checkpoint(eager=True)
+    rows = res.rows.checkpoint(eager=True)  # used twice: status and result
     RS.suite_status(rows, res.failures).coalesce(1).write.mode("overwrite").parquet(
         new_run_dir(spark, "report-suite-status"))
     return rows

@@ -17,6 +17,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from mercato.plans import reports as R
+from mercato.session import shared_work_dir
 
 REPORT_NAMES = [
     "outstanding_by_market", "blocked_customers", "top_platform", "orders_by_customer",
@@ -53,10 +54,8 @@ def _rows(name: str, df: DataFrame, key: Column | None, value: Column) -> DataFr
 def report_suite(customers: DataFrame, orders: DataFrame, deliveries: DataFrame) -> SuiteResult:
     """Long table of every report's rows, tagged with the report's name.
 
-    Needs a checkpoint folder on the session (see ``mercato.session.shared_work_dir``).
+    Checkpoints the per-table aggregates (see ``mercato.session.shared_work_dir``).
     """
-    from mercato.session import shared_work_dir
-
     shared_work_dir(customers.sparkSession)
     branches: dict[str, callable] = {}
 
@@ -95,8 +94,9 @@ def report_suite(customers: DataFrame, orders: DataFrame, deliveries: DataFrame)
     cache: dict[str, tuple] = {}
 
     def get(name, builder):
-        # The aggregate is written once to the shared checkpoint folder, so every
-        # report of the table reads that small result instead of rescanning.
+        # The aggregate is checkpointed to the shared checkpoint folder, so every
+        # report of the table reads that small result instead of rescanning (the
+        # checkpoint's write job reuses the aggregate's shuffle, not the scan).
         if name not in cache:
             try:
                 agg, gids = builder()

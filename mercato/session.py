@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 
 def local_session(cores: str = "*", shuffle_partitions: int = 8, app: str = "mercato",
@@ -54,3 +54,16 @@ def shared_work_dir(spark: SparkSession) -> str:
 def new_run_dir(spark: SparkSession, label: str) -> str:
     """A fresh folder under the shared work folder for one run of a job."""
     return f"{shared_work_dir(spark)}/{label}-{uuid.uuid4().hex[:12]}"
+
+
+def materialize(df: DataFrame, label: str) -> DataFrame:
+    """Write a result once to a fresh folder under the shared work folder and read it back.
+
+    Cuts the lineage like a reliable checkpoint, but for a plan without a shuffle
+    (a plain scan) it reads the input once: an eager checkpoint runs the plan to
+    count and again to save, and only shuffle output is reused between the two.
+    The files survive the loss of any executor.
+    """
+    path = new_run_dir(df.sparkSession, label)
+    df.write.mode("overwrite").parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
