@@ -64,7 +64,7 @@ def plan_files(stats: DataFrame, ledger: DataFrame) -> DataFrame:
               .otherwise("loaded"))
     return (stats.join(led, "file_name", "left")
             .select("file_name", "entity", "file_format", "market", off.alias("ledger_offset"),
-                    "data_rows", "last_written", status.alias("status")))
+                    "data_rows", "closing_no", "last_written", status.alias("status")))
 
 
 def _lineage(df: DataFrame) -> DataFrame:
@@ -82,8 +82,8 @@ def run_ingest(wh: Warehouse, lines: DataFrame, entities=ENTITIES,
     """Load the new rows of the landing view into the warehouse; one status row per file."""
     ledger = wh.ledger()
     # Per-file facts are one row per file: checkpointed so every use sees one computation.
-    stats = file_stats(lines).checkpoint(eager=True)
-    files = plan_files(stats, ledger).checkpoint(eager=True)
+    files = plan_files(file_stats(lines), ledger).checkpoint(eager=True)
+    stats = files.select("file_name", "entity", "file_format", "market", "closing_no")
     routed = files.where(F.col("entity").isin(*entities))
     to_load = routed.where(F.col("status") == "loaded").select(
         "file_name", F.greatest(F.col("ledger_offset"), F.lit(0)).alias("_off"))
