@@ -258,7 +258,11 @@ def customer_record_conflicts(spark: SparkSession, d: str) -> DataFrame:
 
 
 def validate_required_customer_fields(spark: SparkSession, d: str) -> DataFrame:
-    return Q.validate_required_customer_fields(_c(spark, d))
+    """Rows breaking the required-field rule; the validated customer table, with those
+    rows kept out, is written beside the run."""
+    valid, invalid = Q.split_valid_customers(_c(spark, d))
+    valid.write.mode("overwrite").parquet(new_run_dir(spark, "validated-customers"))
+    return invalid
 
 
 # Cleaning and enrichment -------------------------------------------------------
