@@ -33,6 +33,7 @@ from mercato.operators.repair import (
     parse_repaired_deliveries, quarantine_delivery_lines, repair_delivery_lines,
 )
 from mercato.schemas import CUSTOMER_FIELDS, ENTITIES, names
+from mercato.session import materialize
 from mercato.sources.warehouse import Warehouse
 
 ENTITY_TABLE = {"customers": "customer_records", "orders": "order_lines",
@@ -88,7 +89,10 @@ def run_ingest(wh: Warehouse, lines: DataFrame, entities=ENTITIES,
     to_load = routed.where(F.col("status") == "loaded").select(
         "file_name", F.greatest(F.col("ledger_offset"), F.lit(0)).alias("_off"))
     new = (data_lines(lines, stats).join(to_load, "file_name")
-           .where(F.col("position") >= F.col("_off")))
+           .where(F.col("position") >= F.col("_off")).drop("_off"))
+    # The batch's new lines are staged once; each entity then reads only its share of
+    # them instead of rescanning the landing view.
+    new = materialize(new, "ingest-new-lines")
 
     def of(entity):
         return new.where((F.col("entity") == entity)
