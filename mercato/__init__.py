@@ -10,5 +10,5 @@ Layout:
   sources/    readers and writers: warehouse tables, landing lines, JDBC
   operators/  DataFrame -> DataFrame steps: parse, repair, enrich, offsets
   plans/      reports, analytics, data-quality checks and ingestion jobs
-  streaming/  Structured Streaming drivers for continuous ingestion
+  streaming/  Structured Streaming jobs for continuous ingestion
 """

@@ -1 +1 @@
-"""Structured Streaming drivers: continuous ingestion and running revenue."""
+"""Structured Streaming jobs: continuous ingestion and running revenue."""

@@ -118,6 +118,7 @@ def test_frequent_skus_bounds(spark, request, which):
 
 
 def test_enrich_edge_cases(spark):
+    # made-up orders, customers and delivery references for the test
     orders = spark.createDataFrame(
         [("1", "c1"), ("1", "c1"), ("2", None), ("3", "nobody"), ("4", "both")],
         "order_id string, customer_id string")
@@ -143,6 +144,7 @@ def test_enrich_edge_cases(spark):
 
 
 def test_duplicate_fingerprint_separates_null_positions(spark):
+    # made-up rows whose nulls sit in different columns
     df = spark.createDataFrame([("a", None, 1), (None, "a", 1), ("a", None, 1), ("x", "y", 1),
                                 ("x", "y", 1)], "p string, q string, market int")
     r = Q.duplicate_rows(df, "t").collect()[0]

@@ -63,6 +63,7 @@ def test_suite_failing_report_is_isolated(spark, sf001):
 
 
 def test_small_edge_cases(spark):
+    # made-up durations, customers and ratings for the edge cases
     rows = [("a", 80), ("a", 179), ("a", -80), ("a", None)]
     df = spark.createDataFrame(
         [(k, None if s is None else 1_000_000) for k, s in rows], "k string, base long")

@@ -41,6 +41,7 @@ def test_ad_hoc_sql_and_change_detection_match_duckdb(spark, request, which):
 
 
 def test_change_detection_cases(spark):
+    # made-up polls: a file unchanged, one edited, one new and one that vanishes and returns
     rows = [(1, "same", "a"), (1, "edited", "b"), (1, "gone", "c"),
             (2, "same", "a"), (2, "edited", "b2"), (2, "new", "d"),
             (3, "same", "a"), (3, "edited", "b2"), (3, "new", "d"), (3, "gone", "c")]
@@ -52,6 +53,7 @@ def test_change_detection_cases(spark):
 def test_read_landing_folder_numbers_lines_across_blocks(spark, scratch):
     folder = os.path.join(scratch, "landing")
     os.makedirs(folder)
+    # made-up export files, long enough to span several blocks
     files = {"Market 1 Orders.csv": [f"line {i}," + "x" * (i % 50) for i in range(3000)],
              "Market+2 Customers.json": ["["] + [f'{{"Customer ID": "c{i}"}},' for i in range(500)]
              + ["]"]}
@@ -133,6 +135,7 @@ def test_list_landing_files(spark, scratch):
 
     folder = os.path.join(scratch, "landing")
     os.makedirs(folder)
+    # made-up file names covering routing, extensions and a non-data file
     for name in ["Market 1 Customers Orders.csv", "notes.txt", "Market 1 Orders.CSV",
                  "Market 2 Orders.v2.csv", "Market 3 Deliveries.json"]:
         with open(os.path.join(folder, name), "w") as f:
@@ -150,6 +153,7 @@ def test_list_landing_files(spark, scratch):
 def test_plain_delivery_join_repeats_tasks(spark):
     from mercato.operators.enrich import enrich_deliveries, enrich_deliveries_plain, enrich_orders
 
+    # made-up order with three lines and one delivery task
     orders = spark.createDataFrame([("7", "c"), ("7", "c"), ("7", "c")],
                                    "order_id string, customer_id string")
     customers = spark.createDataFrame([("c", "2024", "iOS", 1, False)],
