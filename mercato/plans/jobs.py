@@ -26,6 +26,7 @@ from mercato.schemas import (
     CUSTOMER_SCHEMA, DELIVERY_FIELDS, ENRICHED_DELIVERY_SCHEMA, ENRICHED_ORDER_SCHEMA,
 )
 from mercato.session import new_run_dir
+from mercato.sources import fs
 from mercato.sources import jdbc as J
 from mercato.sources import tables as T
 from mercato.sources.warehouse import Warehouse
@@ -422,6 +423,10 @@ def streaming_revenue_by_category(spark: SparkSession, d: str) -> DataFrame:
     query = SR.start_streaming_revenue(stream, T.ingest_ledger(spark, d), f"{run}/checkpoint",
                                        f"{run}/totals", trigger={"availableNow": True})
     query.awaitTermination()
+    if query.exception() is not None:
+        raise RuntimeError(str(query.exception()))
+    if not fs.exists(spark, f"{run}/totals"):  # the stream had no batch to run
+        return spark.createDataFrame([], SR.TOTALS_SCHEMA)
     return spark.read.parquet(f"{run}/totals")
 
 

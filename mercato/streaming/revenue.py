@@ -12,12 +12,19 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
 from mercato.functions.text import entity_of_name, standalone_number
 from mercato.operators.parse import ORDER_LINE_SCHEMA, parse_csv_line
 
 
+TOTALS_SCHEMA = T.StructType([
+    T.StructField("market", T.IntegerType()), T.StructField("category_name", T.StringType()),
+    T.StructField("lines", T.LongType()), T.StructField("revenue", T.DoubleType()),
+])
+
+
 def order_lines_past_offset(lines: DataFrame, ledger: DataFrame) -> DataFrame:
     """Order export data lines past their file's ledger offset, typed, with their market."""
     offsets = ledger.select("file_name", F.greatest(F.col("last_data_processed"), F.lit(0))
