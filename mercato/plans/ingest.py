@@ -319,3 +319,43 @@ RESET_ENTITY_LEDGER_SQL = """
 SELECT file_name, last_data_processed, last_modified FROM ingest_ledger
 WHERE NOT (contains(lower(file_name), 'orders') AND NOT contains(lower(file_name), 'customers'))
 """
+
+
+def _json_field(raw: str, kind: str) -> str:
+    path = "'$.\"" + raw + "\"'"
+    if kind == "string":
+        return (f"CASE WHEN json_type(t, {path}) = 'VARCHAR' "
+                f"THEN json_extract_string(t, {path}) END")
+    if kind == "boolean":
+        return (f"CASE WHEN json_type(t, {path}) = 'BOOLEAN' "
+                f"THEN CAST(json_extract(t, {path}) AS BOOLEAN) END")
+    if kind == "int":
+        return (f"CASE WHEN json_type(t, {path}) IN ('BIGINT', 'UBIGINT') "
+                f"THEN TRY_CAST(json_extract(t, {path}) AS INTEGER) END")
+    return (f"CASE WHEN json_type(t, {path}) IN ('BIGINT', 'UBIGINT', 'DOUBLE') "
+            f"THEN CAST(json_extract(t, {path}) AS DOUBLE) END")
+
+
+def _customer_columns_sql() -> str:
+    cols = []
+    for raw, name, typ in CUSTOMER_FIELDS:
+        cols.append(f"{_json_field(raw, typ.simpleString())} AS {name}")
+    return ",\n       ".join(cols)
+
+
+INGEST_CUSTOMER_FILES_SQL = f"""
+WITH {_FILES_SQL.strip()},
+recs AS (
+  SELECT p.market,
+         CASE WHEN suffix(x.line, ',') THEN x.line[1:length(x.line) - 1] ELSE x.line END AS raw
+  FROM planned p JOIN landing_lines x ON x.file_name = p.file_name
+  WHERE p.status = 'loaded' AND p.entity = 'customers' AND suffix(p.file_name, 'json')
+    AND x.line_no > 0 AND (p.closing_no IS NULL OR x.line_no <> p.closing_no)
+    AND x.line_no - 1 >= greatest(p.ledger_offset, 0)),
+typed AS (
+  SELECT market, CASE WHEN json_valid(raw) AND json_type(raw) = 'OBJECT' THEN raw END AS t
+  FROM recs)
+SELECT {_customer_columns_sql()},
+       market
+FROM typed
+"""

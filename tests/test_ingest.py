@@ -203,3 +203,12 @@ def test_compaction_keeps_rows_and_ledger(spark, scratch, sf001):
     assert normalise(wh.ledger().collect()) == ledger
     again = I.run_ingest(wh, lines)
     assert again.status.agg(F.sum("loaded")).first()[0] == 0
+
+
+@pytest.mark.parametrize("which", ["sf0001", "sf001", "odd_dir"])
+def test_ingest_customer_files_matches_sql(spark, request, scratch, which):
+    d = request.getfixturevalue(which)
+    wh = _wh(spark, scratch, d)
+    res = I.run_ingest(wh, tables.landing_lines(spark, d), entities=("customers",))
+    got = res.appended["customer_records"].drop("_source_file", "_source_line")
+    assert_same(got, duck(d), I.INGEST_CUSTOMER_FILES_SQL)
