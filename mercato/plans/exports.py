@@ -140,3 +140,56 @@ def infer_export_schema(lines: DataFrame) -> DataFrame:
                            F.col("key").alias("raw_name"), F.lower("inferred_type")
                            .alias("inferred_type"), "non_null", "values"))
     return csv_schema.unionByName(json_schema)
+
+
+# DuckDB statements ------------------------------------------------------------------
+# A CSV field is a double-quoted run (doubled quotes inside) or a run without commas or
+# quotes; every field is followed by a comma once one is appended to the line.
+
+def _order_field_sql(k: int, typ) -> str:
+    tok = f"f[{k + 1}]"
+    text = (f"CASE WHEN {tok} IS NULL OR {tok} = '' THEN NULL "
+            f"WHEN prefix({tok}, '\"') THEN replace({tok}[2:length({tok}) - 1], '\"\"', '\"') "
+            f"ELSE {tok} END")
+    name = typ.simpleString()
+    if name == "string":
+        return text
+    if name == "int":
+        return (f"CASE WHEN regexp_full_match({text}, '[+-]?[0-9]+') "
+                f"THEN TRY_CAST({text} AS INTEGER) END")
+    if name == "double":
+        return (f"CASE WHEN regexp_full_match({text}, "
+                f"'[+-]?([0-9]+\\.?[0-9]*|\\.[0-9]+)([eE][+-]?[0-9]+)?') "
+                f"THEN CAST({text} AS DOUBLE) END")
+    return (f"CASE WHEN regexp_full_match({text}, "
+            f"'[0-9]{{4}}-[0-9]{{2}}-[0-9]{{2}} [0-9]{{2}}:[0-9]{{2}}:[0-9]{{2}}') "
+            f"THEN try_strptime({text}, '%Y-%m-%d %H:%M:%S') AT TIME ZONE 'UTC' END")
+
+
+def _order_exports_sql(with_written_at: bool = False) -> str:
+    from mercato.schemas import ORDER_FIELDS
+
+    cols = ",\n       ".join(f"{_order_field_sql(k, t)} AS {n}"
+                             for k, (_, n, t) in enumerate(ORDER_FIELDS))
+    return f"""
+WITH x AS (
+  SELECT file_name, line_no, written_at,
+         regexp_extract_all(line || ',', '("(?:[^"]|"")*"|[^,"]*),', 1) AS f
+  FROM landing_lines
+  WHERE line_no > 0 AND suffix(file_name, 'csv') AND contains(lower(file_name), 'orders')
+    AND NOT contains(lower(file_name), 'customers'))
+SELECT file_name, line_no,{" written_at," if with_written_at else ""}
+       {cols}
+FROM x
+"""
+
+
+PARSE_ORDER_EXPORTS_SQL = _order_exports_sql()
+
+LATE_ORDER_LINES_SQL = f"""
+WITH p AS ({_order_exports_sql(with_written_at=True).strip()})
+SELECT file_name, count(*) AS late_lines, min(order_time) AS oldest_order_time
+FROM p
+WHERE order_time IS NOT NULL AND epoch_us(written_at) - epoch_us(order_time) > 172800000000
+GROUP BY file_name
+"""

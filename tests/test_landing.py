@@ -184,3 +184,11 @@ def test_infer_export_schema_types(spark, sf001):
     assert got[(f, "order_time")] == "timestamp"
     cust = [k for k in got if k[0].endswith("json")]
     assert cust and got[(cust[0][0], "customer_id")] == "string"
+
+
+@pytest.mark.parametrize("which", ["sf0001", "sf001", "odd_dir"])
+def test_order_export_sql_statements(spark, request, which):
+    d = request.getfixturevalue(which)
+    lines = tables.landing_lines(spark, d)
+    assert_same(X.parse_order_exports(lines), duck(d), X.PARSE_ORDER_EXPORTS_SQL)
+    assert_same(X.late_order_lines(lines), duck(d), X.LATE_ORDER_LINES_SQL)
