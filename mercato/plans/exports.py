@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from mercato.operators import landing as L
 from mercato.operators.parse import (
@@ -15,6 +16,7 @@ from mercato.operators.repair import (
 )
 
 _LATE_MICROS = 48 * 3600 * 1_000_000
+_STRING, _DOUBLE = T.StringType(), T.DoubleType()
 
 
 def order_export_lines(lines: DataFrame) -> DataFrame:
@@ -146,7 +148,8 @@ def infer_export_schema(lines: DataFrame) -> DataFrame:
 # A CSV field is a double-quoted run (doubled quotes inside) or a run without commas or
 # quotes; every field is followed by a comma once one is appended to the line.
 
-def _order_field_sql(k: int, typ) -> str:
+def order_field_sql(k: int, typ) -> str:
+    """DuckDB expression typing CSV field k (list ``f``) like the order parser."""
     tok = f"f[{k + 1}]"
     text = (f"CASE WHEN {tok} IS NULL OR {tok} = '' THEN NULL "
             f"WHEN prefix({tok}, '\"') THEN replace({tok}[2:length({tok}) - 1], '\"\"', '\"') "
@@ -169,7 +172,7 @@ def _order_field_sql(k: int, typ) -> str:
 def _order_exports_sql(with_written_at: bool = False) -> str:
     from mercato.schemas import ORDER_FIELDS
 
-    cols = ",\n       ".join(f"{_order_field_sql(k, t)} AS {n}"
+    cols = ",\n       ".join(f"{order_field_sql(k, t)} AS {n}"
                              for k, (_, n, t) in enumerate(ORDER_FIELDS))
     return f"""
 WITH x AS (
@@ -193,3 +196,20 @@ FROM p
 WHERE order_time IS NOT NULL AND epoch_us(written_at) - epoch_us(order_time) > 172800000000
 GROUP BY file_name
 """
+
+
+STREAMING_REVENUE_BY_CATEGORY_SQL = f"""
+WITH x AS (
+  SELECT TRY_CAST(nullif(regexp_extract(' ' || l.file_name || ' ',
+           '[^\\p{{L}}\\p{{Nd}}_]([0-9]+)[^\\p{{L}}\\p{{Nd}}_]', 1), '') AS INTEGER) AS market,
+         regexp_extract_all(l.line || ',', '("(?:[^"]|"")*"|[^,"]*),', 1) AS f
+  FROM landing_lines l LEFT JOIN ingest_ledger g ON g.file_name = l.file_name
+  WHERE l.line_no > 0 AND suffix(l.file_name, 'csv') AND contains(lower(l.file_name), 'orders')
+    AND NOT contains(lower(l.file_name), 'customers')
+    AND l.line_no - 1 >= greatest(coalesce(g.last_data_processed, 0), 0)),
+t AS (SELECT market, {order_field_sql(2, _STRING)} AS category_name,
+             {order_field_sql(10, _DOUBLE)} AS total_price
+      FROM x WHERE market IS NOT NULL)
+SELECT market, category_name, count(*) AS lines, sum(total_price) AS revenue
+FROM t GROUP BY market, category_name
+"""

@@ -343,8 +343,7 @@ def _customer_columns_sql() -> str:
     return ",\n       ".join(cols)
 
 
-INGEST_CUSTOMER_FILES_SQL = f"""
-WITH {_FILES_SQL.strip()},
+_NEW_CUSTOMERS_CTE = f"""
 recs AS (
   SELECT p.market,
          CASE WHEN suffix(x.line, ',') THEN x.line[1:length(x.line) - 1] ELSE x.line END AS raw
@@ -354,8 +353,48 @@ recs AS (
     AND x.line_no - 1 >= greatest(p.ledger_offset, 0)),
 typed AS (
   SELECT market, CASE WHEN json_valid(raw) AND json_type(raw) = 'OBJECT' THEN raw END AS t
-  FROM recs)
-SELECT {_customer_columns_sql()},
-       market
-FROM typed
+  FROM recs),
+new_customers AS (
+  SELECT {_customer_columns_sql()},
+         market
+  FROM typed)"""
+
+INGEST_CUSTOMER_FILES_SQL = f"""
+WITH {_FILES_SQL.strip()},
+{_NEW_CUSTOMERS_CTE.strip()}
+SELECT * FROM new_customers
+"""
+
+
+def _new_orders_cte() -> str:
+    from mercato.plans.exports import order_field_sql
+    from mercato.schemas import ORDER_FIELDS
+
+    cols = ",\n         ".join(f"{order_field_sql(k, t)} AS {n}"
+                               for k, (_, n, t) in enumerate(ORDER_FIELDS))
+    return f"""
+order_text AS (
+  SELECT p.market, regexp_extract_all(x.line || ',', '("(?:[^"]|"")*"|[^,"]*),', 1) AS f
+  FROM planned p JOIN landing_lines x ON x.file_name = p.file_name
+  WHERE p.status = 'loaded' AND p.entity = 'orders' AND suffix(p.file_name, 'csv')
+    AND x.line_no > 0 AND x.line_no - 1 >= greatest(p.ledger_offset, 0)),
+new_orders AS (
+  SELECT {cols},
+         market
+  FROM order_text),
+all_customers AS (
+  SELECT customer_id, created_at, last_used_platform, loyalty_points, is_blocked
+  FROM customer_records
+  UNION ALL
+  SELECT customer_id, created_at, last_used_platform, loyalty_points, is_blocked
+  FROM new_customers)"""
+
+
+INGEST_ORDER_FILES_SQL = f"""
+WITH {_FILES_SQL.strip()},
+{_NEW_CUSTOMERS_CTE.strip()},
+{_new_orders_cte().strip()}
+SELECT o.*, c.created_at, c.last_used_platform, c.loyalty_points, c.is_blocked
+FROM new_orders o LEFT JOIN all_customers c ON o.customer_id = c.customer_id
 """
+

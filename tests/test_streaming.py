@@ -130,3 +130,13 @@ def test_streaming_revenue_respects_ledger(spark, scratch, sf001):
     q.awaitTermination()
     got = normalise(spark.read.parquet(out).collect()) if os.path.exists(out) else []
     assert got == _batch_revenue(spark, sf001, ledger)
+
+
+@pytest.mark.parametrize("which", ["sf0001", "sf001"])
+def test_streaming_revenue_job_matches_sql(spark, request, which):
+    from mercato.plans import jobs
+
+    d = request.getfixturevalue(which)
+    from tests.oracle import assert_same
+    assert_same(jobs.streaming_revenue_by_category(spark, d), duck(d),
+                X.STREAMING_REVENUE_BY_CATEGORY_SQL)
