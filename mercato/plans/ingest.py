@@ -398,3 +398,66 @@ SELECT o.*, c.created_at, c.last_used_platform, c.loyalty_points, c.is_blocked
 FROM new_orders o LEFT JOIN all_customers c ON o.customer_id = c.customer_id
 """
 
+
+
+def _plain_field_sql(tok: str, typ) -> str:
+    """DuckDB expression typing an unquoted field like the repaired-delivery parser."""
+    text = f"nullif({tok}, '')"
+    name = typ.simpleString()
+    if name == "string":
+        return text
+    if name == "int":
+        return f"CASE WHEN regexp_full_match({text}, '[+-]?[0-9]+') THEN TRY_CAST({text} AS INTEGER) END"
+    return (f"CASE WHEN regexp_full_match({text}, "
+            f"'[+-]?([0-9]+\\.?[0-9]*|\\.[0-9]+)([eE][+-]?[0-9]+)?') "
+            f"THEN CAST({text} AS DOUBLE) END")
+
+
+def _deliveries_sql() -> str:
+    from mercato.schemas import DELIVERY_FIELDS
+
+    typed = []
+    for k, (_, n, t) in enumerate(DELIVERY_FIELDS):
+        expr = _plain_field_sql(f"f[{k + 1}]", t)
+        if n == "order_id":
+            expr = f"regexp_extract({expr}, '[0-9]+', 0)"
+        typed.append(f"{expr} AS {n}")
+    cols = ",\n         ".join(typed)
+    out_cols = ", ".join(f"t.{n}" for _, n, _ in DELIVERY_FIELDS)
+    return f"""
+WITH {_FILES_SQL.strip()},
+{_NEW_CUSTOMERS_CTE.strip()},
+{_new_orders_cte().strip()},
+delivery_lines AS (
+  SELECT p.market, string_split(x.line, ',') AS q
+  FROM planned p JOIN landing_lines x ON x.file_name = p.file_name
+  WHERE p.status = 'loaded' AND p.entity = 'deliveries' AND suffix(p.file_name, 'csv')
+    AND x.line_no > 0 AND x.line_no - 1 >= greatest(p.ledger_offset, 0)),
+repaired AS (
+  SELECT market,
+         CASE WHEN len(q) = 35 THEN [q[1], q[2] || '-' || q[3], q[4], q[5], q[6], q[7] || ' ' || q[8]]
+                                    || q[9:23] || [q[24] || ' ' || q[25]] || q[26:33]
+              ELSE q[1:30] END AS f
+  FROM delivery_lines WHERE len(q) BETWEEN 30 AND 35),
+tasks AS (
+  SELECT {cols},
+         market
+  FROM repaired),
+candidates AS (
+  SELECT o.order_id, c.created_at, c.last_used_platform, c.loyalty_points, c.is_blocked
+  FROM (SELECT order_id, customer_id FROM order_lines
+        UNION ALL SELECT order_id, customer_id FROM new_orders) o
+  LEFT JOIN all_customers c ON o.customer_id = c.customer_id),
+best AS (
+  SELECT * FROM (
+    SELECT *, row_number() OVER (PARTITION BY order_id ORDER BY created_at ASC NULLS FIRST,
+      last_used_platform ASC NULLS FIRST, loyalty_points ASC NULLS FIRST,
+      is_blocked ASC NULLS FIRST) AS rn
+    FROM candidates WHERE order_id IS NOT NULL) WHERE rn = 1)
+SELECT {out_cols}, t.market,
+       b.created_at, b.last_used_platform, b.loyalty_points, b.is_blocked
+FROM tasks t LEFT JOIN best b ON t.order_id = b.order_id
+"""
+
+
+INGEST_DELIVERY_FILES_SQL = _deliveries_sql()

@@ -221,3 +221,12 @@ def test_ingest_order_files_matches_sql(spark, request, scratch, which):
     res = I.run_ingest(wh, tables.landing_lines(spark, d), entities=("customers", "orders"))
     got = res.appended["order_lines"].drop("_source_file", "_source_line")
     assert_same(got, duck(d), I.INGEST_ORDER_FILES_SQL)
+
+
+@pytest.mark.parametrize("which", ["sf0001", "sf001", "odd_dir"])
+def test_ingest_delivery_files_matches_sql(spark, request, scratch, which):
+    d = request.getfixturevalue(which)
+    wh = _wh(spark, scratch, d)
+    res = I.run_ingest(wh, tables.landing_lines(spark, d))
+    got = res.appended["delivery_tasks"].drop("_source_file", "_source_line")
+    assert_same(got, duck(d), I.INGEST_DELIVERY_FILES_SQL)
