@@ -461,3 +461,56 @@ FROM tasks t LEFT JOIN best b ON t.order_id = b.order_id
 
 
 INGEST_DELIVERY_FILES_SQL = _deliveries_sql()
+
+# Draining the stream loads what one run over the final landing folder loads.
+CONTINUOUS_INGEST_SQL = f"""
+SELECT r.file_name, r.loaded AS total_loaded,
+       CASE WHEN r.market IS NULL THEN g.last_data_processed
+            ELSE greatest(r.data_rows, r.ledger_offset) END AS ledger_rows
+FROM ({RUN_FULL_INGEST_SQL.strip()}) r
+LEFT JOIN ingest_ledger g ON g.file_name = r.file_name
+"""
+
+RESUME_AFTER_FAILURE_SQL = f"""
+SELECT 'customers' AS table_name, market, count(*) AS rows_added
+FROM ({INGEST_CUSTOMER_FILES_SQL.strip()}) GROUP BY market
+UNION ALL
+SELECT 'orders', market, count(*) FROM ({INGEST_ORDER_FILES_SQL.strip()}) GROUP BY market
+UNION ALL
+SELECT 'deliveries', market, count(*) FROM ({INGEST_DELIVERY_FILES_SQL.strip()}) GROUP BY market
+"""
+
+
+def _upsert_sql() -> str:
+    from mercato.plans.exports import order_field_sql
+    from mercato.schemas import ORDER_FIELDS
+
+    typed = ",\n         ".join(f"{order_field_sql(k, t)} AS {n}"
+                                for k, (_, n, t) in enumerate(ORDER_FIELDS))
+    cols = ", ".join(n for _, n, _ in ORDER_FIELDS)
+    return f"""
+WITH {_FILES_SQL.strip()},
+x AS (
+  SELECT p.file_name, p.market, l.written_at,
+         regexp_extract_all(l.line || ',', '("(?:[^"]|"")*"|[^,"]*),', 1) AS f
+  FROM planned p JOIN landing_lines l ON l.file_name = p.file_name
+  WHERE p.entity = 'orders' AND suffix(p.file_name, 'csv') AND p.market IS NOT NULL
+    AND l.line_no > 0),
+e AS (
+  SELECT file_name, market, written_at,
+         {typed}
+  FROM x),
+exported AS (SELECT * FROM e WHERE order_id IS NOT NULL),
+latest AS (
+  SELECT order_id, file_name AS latest_file FROM (
+    SELECT order_id, file_name, row_number() OVER (PARTITION BY order_id
+      ORDER BY written_at DESC, file_name DESC) AS rn FROM exported) WHERE rn = 1)
+SELECT {cols}, market FROM order_lines o
+WHERE NOT EXISTS (SELECT 1 FROM latest t WHERE t.order_id = o.order_id)
+UNION ALL
+SELECT {cols}, market FROM exported x
+WHERE x.file_name = (SELECT latest_file FROM latest t WHERE t.order_id = x.order_id)
+"""
+
+
+UPSERT_CHANGED_ORDERS_SQL = _upsert_sql()

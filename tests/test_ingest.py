@@ -230,3 +230,13 @@ def test_ingest_delivery_files_matches_sql(spark, request, scratch, which):
     res = I.run_ingest(wh, tables.landing_lines(spark, d))
     got = res.appended["delivery_tasks"].drop("_source_file", "_source_line")
     assert_same(got, duck(d), I.INGEST_DELIVERY_FILES_SQL)
+
+
+@pytest.mark.parametrize("which", ["sf0001", "sf001"])
+def test_resume_and_upsert_match_sql(spark, request, scratch, which):
+    d = request.getfixturevalue(which)
+    lines = tables.landing_lines(spark, d)
+    got = I.resume_after_failure(Warehouse(spark, scratch + "/r", base_dir=d), lines)
+    assert_same(got, duck(d), I.RESUME_AFTER_FAILURE_SQL)
+    merged = I.upsert_orders(Warehouse(spark, scratch + "/u", base_dir=d), lines)
+    assert_same(merged, duck(d), I.UPSERT_CHANGED_ORDERS_SQL)

@@ -140,3 +140,13 @@ def test_streaming_revenue_job_matches_sql(spark, request, which):
     from tests.oracle import assert_same
     assert_same(jobs.streaming_revenue_by_category(spark, d), duck(d),
                 X.STREAMING_REVENUE_BY_CATEGORY_SQL)
+
+
+@pytest.mark.parametrize("which", ["sf0001", "sf001"])
+def test_continuous_ingest_job_matches_sql(spark, request, which):
+    from mercato.plans import ingest as I
+    from mercato.plans import jobs
+    from tests.oracle import assert_same
+
+    d = request.getfixturevalue(which)
+    assert_same(jobs.continuous_ingest(spark, d), duck(d), I.CONTINUOUS_INGEST_SQL)
