@@ -148,9 +148,13 @@ def infer_export_schema(lines: DataFrame) -> DataFrame:
 # A CSV field is a double-quoted run (doubled quotes inside) or a run without commas or
 # quotes; every field is followed by a comma once one is appended to the line.
 
-def order_field_sql(k: int, typ) -> str:
-    """DuckDB expression typing CSV field k (list ``f``) like the order parser."""
-    tok = f"f[{k + 1}]"
+def order_field_sql(k, typ) -> str:
+    """DuckDB expression typing a CSV field like the order parser.
+
+    ``k`` is the 0-based field index into the list ``f``, or a SQL expression for the
+    1-based index.
+    """
+    tok = f"f[{k + 1}]" if isinstance(k, int) else f"f[{k}]"
     text = (f"CASE WHEN {tok} IS NULL OR {tok} = '' THEN NULL "
             f"WHEN prefix({tok}, '\"') THEN replace({tok}[2:length({tok}) - 1], '\"\"', '\"') "
             f"ELSE {tok} END")
@@ -213,3 +217,31 @@ t AS (SELECT market, {order_field_sql(2, _STRING)} AS category_name,
 SELECT market, category_name, count(*) AS lines, sum(total_price) AS revenue
 FROM t GROUP BY market, category_name
 """
+
+
+def _header_binding_sql() -> str:
+    from mercato.schemas import ORDER_FIELDS
+
+    typed = ",\n       ".join(
+        f"CASE WHEN list_position(h, '{n}') > 0 THEN "
+        f"{order_field_sql(f'list_position(h, {chr(39)}{n}{chr(39)})', t)} END AS {n}"
+        for _, n, t in ORDER_FIELDS)
+    return f"""
+WITH files AS (
+  SELECT file_name, list_transform(string_split(line, ','),
+           lambda x: regexp_replace(replace(lower(x), ' ', '_'), '[()]', '', 'g')) AS h
+  FROM landing_lines
+  WHERE line_no = 0 AND suffix(file_name, 'csv') AND contains(lower(file_name), 'orders')
+    AND NOT contains(lower(file_name), 'customers')),
+x AS (
+  SELECT l.file_name, l.line_no, files.h,
+         regexp_extract_all(l.line || ',', '("(?:[^"]|"")*"|[^,"]*),', 1) AS f
+  FROM landing_lines l JOIN files ON files.file_name = l.file_name
+  WHERE l.line_no > 0)
+SELECT file_name, line_no,
+       {typed}
+FROM x
+"""
+
+
+LOAD_WITH_HEADER_BINDING_SQL = _header_binding_sql()

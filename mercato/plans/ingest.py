@@ -514,3 +514,20 @@ WHERE x.file_name = (SELECT latest_file FROM latest t WHERE t.order_id = x.order
 
 
 UPSERT_CHANGED_ORDERS_SQL = _upsert_sql()
+
+
+PARSE_CUSTOMER_EXPORTS_SQL = f"""
+WITH {_FILES_SQL.strip()},
+recs AS (
+  SELECT x.file_name, x.line_no,
+         CASE WHEN suffix(x.line, ',') THEN x.line[1:length(x.line) - 1] ELSE x.line END AS raw
+  FROM planned p JOIN landing_lines x ON x.file_name = p.file_name
+  WHERE p.entity = 'customers' AND suffix(p.file_name, 'json') AND x.line_no > 0
+    AND (p.closing_no IS NULL OR x.line_no <> p.closing_no)),
+typed AS (
+  SELECT file_name, line_no,
+         CASE WHEN json_valid(raw) AND json_type(raw) = 'OBJECT' THEN raw END AS t
+  FROM recs)
+SELECT file_name, line_no, {_customer_columns_sql()}
+FROM typed
+"""

@@ -192,3 +192,13 @@ def test_order_export_sql_statements(spark, request, which):
     lines = tables.landing_lines(spark, d)
     assert_same(X.parse_order_exports(lines), duck(d), X.PARSE_ORDER_EXPORTS_SQL)
     assert_same(X.late_order_lines(lines), duck(d), X.LATE_ORDER_LINES_SQL)
+
+
+@pytest.mark.parametrize("which", ["sf0001", "sf001", "odd_dir"])
+def test_header_binding_and_customer_parse_sql(spark, request, which):
+    from mercato.plans import ingest as I
+
+    d = request.getfixturevalue(which)
+    lines = tables.landing_lines(spark, d)
+    assert_same(X.load_with_header_binding(lines), duck(d), X.LOAD_WITH_HEADER_BINDING_SQL)
+    assert_same(X.parse_customer_exports(lines), duck(d), I.PARSE_CUSTOMER_EXPORTS_SQL)
