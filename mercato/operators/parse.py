@@ -43,16 +43,22 @@ def parse_csv_line(line: Column, schema: T.StructType, options: dict | None = No
     return F.from_csv(line, schema.simpleString(), {**CSV_READ_OPTIONS, **(options or {})})
 
 
-def with_csv_text_fields(df: DataFrame, line: str, width: int, out: str,
-                         keep: list[str]) -> DataFrame:
-    """Kept columns plus ``out``: the first ``width`` fields of a CSV line as an array of text.
+# One CSV field followed by its comma (append a comma to the line first): a double-quoted
+# run with doubled quotes inside, or a run without commas or quotes.
+CSV_FIELD_PATTERN = r'("(?:[^"]|"")*"|[^,"]*),'
 
-    The line is parsed once in its own projection; the array is built from that
-    result in the next, so the parser does not run once per field.
-    """
-    as_text = T.StructType([T.StructField(f"f{i}", T.StringType()) for i in range(width)])
-    parsed = df.select(*keep, parse_csv_line(F.col(line), as_text).alias("_fields"))
-    return parsed.select(*keep, F.array(*[F.col(f"_fields.f{i}") for i in range(width)]).alias(out))
+
+def csv_tokens(line: Column) -> Column:
+    """The raw fields of a well-quoted CSV line as an array (quotes still on)."""
+    return F.regexp_extract_all(F.concat(line, F.lit(",")), F.lit(CSV_FIELD_PATTERN), 1)
+
+
+def unquote_csv_field(tok: Column) -> Column:
+    """Field text: null when empty, outer quotes removed and doubled quotes undone."""
+    inner = F.substring(tok, F.lit(2), F.length(tok) - 2)
+    return (F.when(tok == "", F.lit(None).cast("string"))
+            .when(tok.startswith('"'), F.regexp_replace(inner, '""', '"'))
+            .otherwise(tok))
 
 
 def parse_order_lines(data: DataFrame, keep: tuple[str, ...] = ("file_name", "line_no")) -> DataFrame:

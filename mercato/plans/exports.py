@@ -8,8 +8,8 @@ from pyspark.sql import types as T
 
 from mercato.operators import landing as L
 from mercato.operators.parse import (
-    ORDER_LINE_SCHEMA, parse_csv_line, parse_customer_records, parse_order_lines,
-    parse_order_lines_by_header, with_csv_text_fields,
+    ORDER_LINE_SCHEMA, csv_tokens, parse_csv_line, parse_customer_records, parse_order_lines,
+    parse_order_lines_by_header, unquote_csv_field,
 )
 from mercato.operators.repair import (
     delivery_export_lines, quarantine_delivery_lines, repair_delivery_lines,
@@ -91,7 +91,7 @@ def infer_export_schema(lines: DataFrame) -> DataFrame:
     """Column names and inferred types of every landing export, without a declared schema.
 
     CSV: names from the header (stored form), types from every data value of the
-    column: int, bigint, double, timestamp, boolean or string, the narrowest type
+    column (fields split by a quote-aware tokenizer): int, bigint, double, timestamp, boolean or string, the narrowest type
     that holds all non-empty values. JSON: keys and types from every record,
     merged with Spark's variant schema aggregation. One row per (file, column):
     file_name, position, column_name, raw_name, inferred_type, non_null, values.
@@ -102,10 +102,11 @@ def infer_export_schema(lines: DataFrame) -> DataFrame:
                .join(csv.select("file_name").distinct(), "file_name", "left_semi")
                .select("file_name", F.posexplode(F.split("line", ",", -1))
                        .alias("position", "raw_name")))
-    width = headers.agg(F.max("position")).first()[0]
-    width = 1 if width is None else width + 1
-    cells = with_csv_text_fields(csv, "line", width, "_a", ["file_name"])
-    values = cells.select("file_name", F.posexplode("_a").alias("position", "value"))
+    # A regex tokenizer gives every field as one array: compact generated code, no
+    # per-file width to look up first.
+    values = (csv.select("file_name", F.posexplode(csv_tokens(F.col("line")))
+                         .alias("position", "tok"))
+              .select("file_name", "position", unquote_csv_field(F.col("tok")).alias("value")))
     v = F.col("value")
     typed = values.groupBy("file_name", "position").agg(
         F.count(F.lit(1)).alias("values"), F.count(v).alias("non_null"),

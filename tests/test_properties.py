@@ -8,7 +8,7 @@ from hypothesis import HealthCheck, given, settings
 from hypothesis import strategies as st
 
 from mercato.functions.text import first_digit_run, standalone_number, stored_name_expr
-from mercato.operators.parse import parse_csv_line
+from mercato.operators.parse import csv_tokens, parse_csv_line, unquote_csv_field
 from mercato.operators.repair import repair_delivery_lines
 
 SETTINGS = settings(max_examples=25, deadline=None,
@@ -72,3 +72,23 @@ def test_repair_keeps_or_rejects_every_line(spark, widths):
             assert len(kept[n].repaired.split(",")) == 30
         else:
             assert n not in kept
+
+
+@SETTINGS
+@given(st.lists(st.lists(FIELD, min_size=1, max_size=6), min_size=1, max_size=20))
+def test_csv_tokenizer_matches_python_csv(spark, rows):
+    from pyspark.sql import functions as F
+
+    lines = []
+    for fields in rows:
+        buf = io.StringIO()
+        csv.writer(buf, lineterminator="").writerow(fields)
+        lines.append(buf.getvalue())
+    df = spark.createDataFrame([(i, line) for i, line in enumerate(lines)], "i int, line string")
+    got = {r.i: r.v for r in df.select(
+        "i", F.transform(csv_tokens(F.col("line")), unquote_csv_field).alias("v")).collect()}
+    for i, line in enumerate(lines):
+        want = next(csv.reader([line])) if line else [""]
+        # Python's reader cannot tell a quoted empty field from an empty one
+        assert [None if v == "" else v for v in got[i]] == \
+            [None if v == "" else v for v in want], line
