@@ -26,7 +26,6 @@ from mercato.schemas import (
     CUSTOMER_SCHEMA, DELIVERY_FIELDS, ENRICHED_DELIVERY_SCHEMA, ENRICHED_ORDER_SCHEMA,
 )
 from mercato.session import new_run_dir
-from mercato.sources import fs
 from mercato.sources import jdbc as J
 from mercato.sources import tables as T
 from mercato.sources.warehouse import Warehouse
@@ -125,7 +124,7 @@ def report_suite(spark: SparkSession, d: str) -> DataFrame:
     written beside the run as a small status table."""
     res = RS.report_suite(_c(spark, d), _o(spark, d), _d(spark, d))
     rows = res.rows.checkpoint(eager=True)  # used twice: status and result
-    RS.suite_status(rows, res.failures).coalesce(1).write.mode("overwrite").parquet(
+    RS.suite_status(rows, res.failures).coalesce(1).write.mode("errorifexists").parquet(
         new_run_dir(spark, "report-suite-status"))
     return rows
 
@@ -262,7 +261,7 @@ def validate_required_customer_fields(spark: SparkSession, d: str) -> DataFrame:
     """Rows breaking the required-field rule; the validated customer table, with those
     rows kept out, is written beside the run."""
     valid, invalid = Q.split_valid_customers(_c(spark, d))
-    valid.write.mode("overwrite").parquet(new_run_dir(spark, "validated-customers"))
+    valid.write.mode("errorifexists").parquet(new_run_dir(spark, "validated-customers"))
     return invalid
 
 
@@ -323,19 +322,19 @@ def repair_delivery_exports(spark: SparkSession, d: str) -> DataFrame:
     never into the landing folder."""
     out = new_run_dir(spark, "repaired-deliveries")
     repaired = X.repair_delivery_exports(_lines(spark, d))
-    repaired.write.mode("overwrite").parquet(out + "/rows")
+    repaired.write.mode("errorifexists").parquet(out + "/rows")
     rows = spark.read.parquet(out + "/rows")
     header = ",".join(raw for raw, _, _ in DELIVERY_FIELDS)
     csv_lines = rows.select(F.col("repaired").alias("value"))
     spark.createDataFrame([(header,)], "value string").unionByName(csv_lines) \
-        .coalesce(1).write.mode("overwrite").text(out + "/csv")
+        .coalesce(1).write.mode("errorifexists").text(out + "/csv")
     return rows
 
 
 def quarantine_bad_delivery_lines(spark: SparkSession, d: str) -> DataFrame:
     """Rejected delivery lines, kept as a table of their own under the work folder."""
     out = new_run_dir(spark, "delivery-quarantine")
-    X.quarantine_bad_delivery_lines(_lines(spark, d)).write.mode("overwrite").parquet(out)
+    X.quarantine_bad_delivery_lines(_lines(spark, d)).write.mode("errorifexists").parquet(out)
     return spark.read.parquet(out)
 
 
@@ -360,7 +359,7 @@ def _warehouse(spark, d):
 
 
 def _write_status(spark, wh, res):
-    res.status.coalesce(1).write.mode("overwrite").parquet(f"{wh.root}/runs/version={res.version}")
+    res.status.coalesce(1).write.mode("errorifexists").parquet(f"{wh.root}/runs/version={res.version}")
 
 
 def ingest_customer_files(spark: SparkSession, d: str) -> DataFrame:
@@ -425,9 +424,7 @@ def streaming_revenue_by_category(spark: SparkSession, d: str) -> DataFrame:
     query.awaitTermination()
     if query.exception() is not None:
         raise RuntimeError(str(query.exception()))
-    if not fs.exists(spark, f"{run}/totals"):  # the stream had no batch to run
-        return spark.createDataFrame([], SR.TOTALS_SCHEMA)
-    return spark.read.parquet(f"{run}/totals")
+    return SR.read_latest_totals(spark, f"{run}/totals")
 
 
 # Sources, SQL and change detection -------------------------------------------------

@@ -65,5 +65,5 @@ def materialize(df: DataFrame, label: str) -> DataFrame:
     The files survive the loss of any executor.
     """
     path = new_run_dir(df.sparkSession, label)
-    df.write.mode("overwrite").parquet(path)
+    df.write.mode("errorifexists").parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)

@@ -2,14 +2,16 @@
 
 Layout under ``root`` (a shared folder):
 
-  tables/<table>/attempt=<id>/   rows appended by one commit attempt
-  ledger/version=<n>/            the whole ingestion ledger as of commit n
-  commits/version=<n>/           commit record: (table_name, action, attempt)
+  tables/<table>/attempt=<id>/              rows appended by one commit attempt
+  ledger/attempt=<id>/                      the whole ingestion ledger written by an attempt
+  commits/version=<n>/attempt=<id>/         commit record: (table_name, action, attempt)
 
 A commit n first writes each table's rows into a fresh attempt folder, then
-the whole ledger of version n, then the commit record; Spark's file committer
-writes ``_SUCCESS`` only after every file of a write is in place, so commit n
-is published exactly when ``commits/version=<n>/_SUCCESS`` exists. Readers see
+the whole ledger, then the commit record; Spark's file committer writes
+``_SUCCESS`` only after every file of a write is in place, so commit n is
+published exactly when one ``commits/version=<n>/attempt=<id>/_SUCCESS``
+exists. Every write goes to a folder of its own attempt, so nothing is ever
+overwritten or deleted. Readers see
 base rows (tables loaded by earlier exports, read from ``base_dir``) plus the
 attempt folders named by published commits only. A stop anywhere leaves
 either the old or the new state; a retry takes a new attempt id for the same
@@ -77,7 +79,7 @@ class Commit:
     def append(self, name: str, rows: DataFrame) -> DataFrame:
         """Write rows (declared columns plus lineage) for this attempt; returns them as written."""
         path = f"{self.wh.root}/tables/{name}/attempt={self.attempt}"
-        rows.write.mode("overwrite").parquet(path)
+        rows.write.mode("errorifexists").parquet(path)
         self.actions.append((name, "append", self.attempt))
         return self.wh.spark.read.schema(self.wh.full_schema(name)).parquet(path)
 
@@ -86,12 +88,13 @@ class Commit:
         self.actions.append((name, "reset", self.attempt))
 
     def publish(self, ledger: DataFrame) -> None:
-        """Write the ledger of this version, then the commit record: the commit point."""
+        """Write this attempt's ledger, then the commit record: the commit point."""
         spark = self.wh.spark
-        ledger.select(*LEDGER_SCHEMA.fieldNames()).write.mode("overwrite").parquet(
-            f"{self.wh.root}/ledger/version={self.version}")
-        spark.createDataFrame(self.actions or [], COMMIT_SCHEMA).coalesce(1).write \
-            .mode("overwrite").parquet(f"{self.wh.root}/commits/version={self.version}")
+        ledger.select(*LEDGER_SCHEMA.fieldNames()).write.mode("errorifexists").parquet(
+            f"{self.wh.root}/ledger/attempt={self.attempt}")
+        actions = self.actions + [("", "ledger", self.attempt)]
+        spark.createDataFrame(actions, COMMIT_SCHEMA).coalesce(1).write.mode("errorifexists") \
+            .parquet(f"{self.wh.root}/commits/version={self.version}/attempt={self.attempt}")
 
 
 class Warehouse:
@@ -105,16 +108,21 @@ class Warehouse:
         return T.StructType(list(STORED_SCHEMAS[name].fields) + LINEAGE_FIELDS)
 
     # commit log ---------------------------------------------------------------
-    def _published(self) -> list[int]:
-        """Published commit numbers, from one listing of their _SUCCESS markers."""
-        out = []
-        for path in fs.glob_names(self.spark, f"{self.root}/commits/version=*/_SUCCESS"):
-            part = path.rstrip("/").split("/")[-2]
+    def _published_records(self) -> dict[int, str]:
+        """Published commit number -> folder of its record, from one listing of _SUCCESS markers."""
+        out = {}
+        for path in fs.glob_names(self.spark,
+                                  f"{self.root}/commits/version=*/attempt=*/_SUCCESS"):
+            parts = path.rstrip("/").split("/")
             try:
-                out.append(int(part.split("=", 1)[1]))
+                n = int(parts[-3].split("=", 1)[1])
             except (IndexError, ValueError):
                 continue
-        return sorted(out)
+            out[n] = "/".join(parts[:-1])
+        return out
+
+    def _published(self) -> list[int]:
+        return sorted(self._published_records())
 
     def version(self) -> int:
         """Latest published commit (0 when none)."""
@@ -208,7 +216,9 @@ class Warehouse:
         """The ingestion ledger as of a published version (the base ledger before any)."""
         v = self.version() if version is None else version
         if v > 0:
-            return self.spark.read.schema(LEDGER_SCHEMA).parquet(f"{self.root}/ledger/version={v}")
+            attempt = [att for n, t, a, att in self._log(v) if n == v and a == "ledger"][0]
+            return self.spark.read.schema(LEDGER_SCHEMA).parquet(
+                f"{self.root}/ledger/attempt={attempt}")
         if self.base_dir and fs.exists(self.spark, table_path(self.base_dir, "ingest_ledger")):
             return self.spark.read.parquet(table_path(self.base_dir, "ingest_ledger")).select(
                 *[F.col(f.name).cast(f.dataType) for f in LEDGER_SCHEMA.fields])

@@ -3,9 +3,10 @@
 Landing lines arrive as a stream (new files and lines appended to files
 already seen). Each micro-batch:
 
-1. writes its lines to ``landing_store/epoch=<id>/bucket=<b>`` (overwrite, so a
-   replayed epoch rewrites the same folder), bucketed by a hash of the file name
-   so that later batches read only the buckets of the files they touch;
+1. writes its lines to a new folder ``landing_store/attempt=<epoch>-<id>/bucket=<b>``
+   (a replayed epoch writes another copy; readers drop repeated lines), bucketed by
+   a hash of the file name so that later batches read only the buckets of the files
+   they touch;
 2. takes the view of every file the batch touched, all of its lines seen so far,
    keeping only files whose lines 0..max have all arrived (a file whose later
    lines overtook earlier ones waits until the gap is filled, so a file's data
@@ -21,6 +22,8 @@ timing or restarts.
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -76,9 +79,9 @@ def start_continuous_ingest(wh: Warehouse, lines: DataFrame, checkpoint: str,
     spark = wh.spark
 
     def process(batch: DataFrame, epoch_id: int) -> None:
-        path = f"{_store(wh)}/epoch={epoch_id}"
+        path = f"{_store(wh)}/attempt={epoch_id}-{uuid.uuid4().hex[:12]}"
         (batch.select(*_LANDING_COLS, _bucket(F.col("file_name")).alias("bucket"))
-         .write.mode("overwrite").partitionBy("bucket").parquet(path))
+         .write.mode("errorifexists").partitionBy("bucket").parquet(path))
         written = spark.read.parquet(path)
         touched = written.select("file_name").distinct()
         # At most STORE_BUCKETS small numbers come back to the driver.

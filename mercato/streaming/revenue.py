@@ -10,12 +10,15 @@ a small static table (one row per file) joined to the stream.
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
 from mercato.functions.text import entity_of_name, standalone_number
+from mercato.sources import fs
 from mercato.operators.parse import ORDER_LINE_SCHEMA, parse_csv_line
 
 
@@ -46,12 +49,23 @@ def revenue_by_market_category(rows: DataFrame) -> DataFrame:
 
 def start_streaming_revenue(lines: DataFrame, ledger: DataFrame, checkpoint: str, output: str,
                             trigger: dict | None = None) -> StreamingQuery:
-    """Keep running totals; after every micro-batch the full result is written to ``output``."""
+    """Keep running totals; after every micro-batch the full result is written to a new
+    folder under ``output`` (see ``read_latest_totals``)."""
     totals = revenue_by_market_category(order_lines_past_offset(lines, ledger))
 
     def publish(batch: DataFrame, epoch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(output)
+        folder = f"{output}/epoch={epoch_id:012d}-{uuid.uuid4().hex[:12]}"
+        batch.write.mode("errorifexists").parquet(folder)
 
     return (totals.writeStream.outputMode("complete").foreachBatch(publish)
             .option("checkpointLocation", checkpoint)
             .trigger(**(trigger or {"processingTime": "30 seconds"})).start())
+
+
+def read_latest_totals(spark, output: str) -> DataFrame:
+    """Totals written after the latest completed micro-batch (empty before any)."""
+    done = fs.glob_names(spark, f"{output}/epoch=*/_SUCCESS")
+    if not done:
+        return spark.createDataFrame([], TOTALS_SCHEMA)
+    latest = max(done, key=lambda p: p.rstrip("/").split("/")[-2])
+    return spark.read.schema(TOTALS_SCHEMA).parquet(latest.rsplit("/", 1)[0])

@@ -116,7 +116,7 @@ def test_streaming_revenue_equals_batch_and_survives_restart(spark, scratch, sf0
     q = SR.start_streaming_revenue(CI.landing_stream(spark, feed, files_per_trigger=1),
                                    empty_ledger, ckpt, out, trigger={"availableNow": True})
     q.awaitTermination()
-    assert normalise(spark.read.parquet(out).collect()) == want
+    assert normalise(SR.read_latest_totals(spark, out).collect()) == want
 
 
 def test_streaming_revenue_respects_ledger(spark, scratch, sf001):
@@ -128,7 +128,7 @@ def test_streaming_revenue_respects_ledger(spark, scratch, sf001):
                                    os.path.join(scratch, "ckpt"), out,
                                    trigger={"availableNow": True})
     q.awaitTermination()
-    got = normalise(spark.read.parquet(out).collect()) if os.path.exists(out) else []
+    got = normalise(SR.read_latest_totals(spark, out).collect())
     assert got == _batch_revenue(spark, sf001, ledger)
 
 
