@@ -216,7 +216,9 @@ class Warehouse:
         """The ingestion ledger as of a published version (the base ledger before any)."""
         v = self.version() if version is None else version
         if v > 0:
-            attempt = [att for n, t, a, att in self._log(v) if n == v and a == "ledger"][0]
+            # The commit record's folder names its attempt, which also wrote the ledger.
+            record = self._published_records()[v]
+            attempt = record.rstrip("/").rsplit("attempt=", 1)[1]
             return self.spark.read.schema(LEDGER_SCHEMA).parquet(
                 f"{self.root}/ledger/attempt={attempt}")
         if self.base_dir and fs.exists(self.spark, table_path(self.base_dir, "ingest_ledger")):
