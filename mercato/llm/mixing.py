@@ -131,3 +131,26 @@ def mix(sizes: DataFrame) -> tuple[DataFrame, DataFrame]:
               .withColumn("words", F.least(block_start + BLOCK_WORDS - F.col("offset"), "size") - F.col("first_word")))
     return sources, (pieces.join(_block_uses(sources), ["number", "block"], "left")
                      .select("doc_id", "number", "first_word", "words", F.coalesce("times", F.lit(0)).alias("times")))
+
+
+def mixed_documents(documents: DataFrame) -> DataFrame:
+    """The mix as documents: each row's text becomes the words that the mix takes of it.
+
+    A document that is taken more than once gives one row per time. Blocks that the
+    mix does not take are cut out, and documents without a taken word, empty and
+    null ones too, have no row. All columns stay; n_chars, if there is one, is
+    counted anew.
+    """
+    sizes = materialize(documents.select("doc_id", "source", word_count(F.col("text")).alias("size")), "mix-sizes")
+    _, pieces = mix(sizes)
+    taken = (pieces.where("times > 0").groupBy("doc_id")
+             .agg(F.sort_array(F.collect_list(F.struct("first_word", "words", "times"))).alias("_pieces"),
+                  F.max("times").alias("_most")))
+    words = F.regexp_extract_all("text", F.lit(r"([^\x20\x09-\x0D]+[\x20\x09-\x0D]*)"), F.lit(1))
+    text = F.expr("""rtrim(array_join(transform(filter(_pieces, p -> p.times >= _time),
+        p -> array_join(slice(_words, cast(p.first_word + 1 as int), cast(p.words as int)), '')), ''))""")
+    mixed = (documents.join(taken, "doc_id").withColumn("_words", words)
+             .withColumn("_time", F.explode(F.sequence(F.lit(1).cast("long"), "_most"))).withColumn("text", text))
+    if "n_chars" in documents.columns:
+        mixed = mixed.withColumn("n_chars", F.length("text").cast("long"))
+    return mixed.select(*documents.columns)

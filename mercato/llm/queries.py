@@ -5,8 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from mercato.llm import (exact_dedup, labelled, mixing, near_dedup, pieces, quality, secret_scan,
-                         sharding, toxicity)
+from mercato.llm import (exact_dedup, fingerprints, labelled, line_dedup, mixing, near_dedup, pieces,
+                         quality, secret_scan, sharding, toxicity)
 from mercato.session import materialize
 
 
@@ -82,3 +82,27 @@ def piece_digests(spark: SparkSession, data_dir: str) -> DataFrame:
 def near_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document's group of near duplicates and the one document that stays."""
     return near_dedup.near_duplicates(_table(spark, data_dir, "documents"))
+
+
+def fingerprint_stability(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Fingerprint of every document, and how like it is to that of an edited copy and of the next document.
+
+    The edited copy has its last third replaced by the beginning of the next document.
+    """
+    documents = _table(spark, data_dir, "documents").select("doc_id", F.coalesce("text", F.lit("")).alias("text"))
+    printed = documents.withColumn("print", fingerprints.fingerprint(F.col("text")))
+    both = fingerprints.with_next(printed, ["text", "print"]).withColumn("n_chars", F.length("text"))
+    third = F.expr("n_chars div 3").cast("int")
+    edited = F.concat(F.substring("text", F.lit(1), F.col("n_chars") - third), F.substring("next_text", F.lit(1), third))
+    compared = (both.select("doc_id", "n_chars", "print", "next_print", edited.alias("edited"))
+                .withColumn("edited_print", fingerprints.fingerprint(F.col("edited"))))
+    return compared.select(
+        "doc_id", F.col("n_chars").cast("long").alias("n_chars"), F.sha2("edited", 256).alias("edited_sha256"),
+        F.array_join("print", " ").alias("fingerprint"), F.array_join("edited_print", " ").alias("edited_fingerprint"),
+        fingerprints.likeness(F.col("print"), F.col("edited_print")).alias("near_edited"),
+        fingerprints.likeness(F.col("print"), F.col("next_print")).alias("near_next"))
+
+
+def repeated_line_numbers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Lines of every document that repeat, closely or exactly, a line kept elsewhere."""
+    return line_dedup.repeated_lines(_table(spark, data_dir, "documents"))

@@ -15,11 +15,11 @@ def lower_ascii(text: Column) -> Column:
     return F.translate(F.coalesce(text, F.lit("")), UPPER, LOWER)
 
 
-def rows_with_ids(rows: DataFrame, ids: DataFrame, key: str = "doc_id") -> DataFrame:
-    """The rows whose key is among ``ids`` (one column of distinct longs, already stored).
+def rows_with_ids(rows: DataFrame, ids: DataFrame, key: str = "doc_id", among: bool = True) -> DataFrame:
+    """The rows whose key is among ``ids`` (one column of distinct longs, already stored), or the others.
 
     A list of at most MAX_BROADCAST_IDS is broadcast, so that wide rows such as
     texts are not shuffled; a longer one is joined by shuffle.
     """
     few = ids.limit(MAX_BROADCAST_IDS + 1).count() <= MAX_BROADCAST_IDS
-    return rows.join(F.broadcast(ids) if few else ids, key, "left_semi")
+    return rows.join(F.broadcast(ids) if few else ids, key, "left_semi" if among else "left_anti")
