@@ -1,8 +1,8 @@
 """Detecting new and modified landing files from successive polls of the folder.
 
 A poll is one row per file: (poll_id, poll_time, file_name, size_bytes,
-modified_at, md5). ``snapshot_folder`` takes a poll of a real folder with
-Spark's binaryFile source; ``detect_changed_files`` compares polls.
+modified_at, md5). ``snapshot_folder`` takes a poll of a real folder from
+its files' sizes and lines; ``detect_changed_files`` compares polls.
 """
 
 from __future__ import annotations
@@ -11,6 +11,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
+from mercato.sources.landing_files import decoded_file_name, read_landing_folder
+
 
 def detect_changed_files(snapshots: DataFrame) -> DataFrame:
     """Files new in a poll, or whose digest differs from their latest earlier sighting.
@@ -41,17 +43,20 @@ WHERE poll_id <> (SELECT min(poll_id) FROM file_snapshots)
 """
 
 
-def snapshot_folder(spark: SparkSession, folder: str, poll_id: int,
-                    max_bytes_to_hash: int = 1 << 30) -> DataFrame:
-    """One poll of a folder: name, size, modification time and MD5 of each file.
+def snapshot_folder(spark: SparkSession, folder: str, poll_id: int) -> DataFrame:
+    """One poll of a folder of text files: name, size, modification time and digest of each.
 
-    Files above ``max_bytes_to_hash`` get a null digest (binaryFile content is
-    limited to about 2 GB); compare their size and modification time instead.
+    The digest covers the file's size and every line with its position. It is
+    summed up from line hashes across tasks, so files of any size get one. It
+    differs from the MD5 of the bytes and compares only with polls taken here.
     """
-    files = spark.read.format("binaryFile").load(folder)
-    name = F.element_at(F.split(F.col("path"), "/"), -1)
-    digest = F.when(F.col("length") <= max_bytes_to_hash, F.md5(F.col("content")))
-    return files.select(F.lit(poll_id).cast("bigint").alias("poll_id"),
-                        F.current_timestamp().alias("poll_time"), name.alias("file_name"),
-                        F.col("length").alias("size_bytes"),
-                        F.col("modificationTime").alias("modified_at"), digest.alias("md5"))
+    files = spark.read.format("binaryFile").load(folder).select(
+        decoded_file_name(F.element_at(F.split("path", "/"), -1)).alias("file_name"),
+        F.col("length").alias("size_bytes"), F.col("modificationTime").alias("modified_at"))
+    sums = (read_landing_folder(spark, folder).groupBy("file_name")
+            .agg(F.bit_xor(F.xxhash64("line_no", "line")).alias("h1"),
+                 F.bit_xor(F.xxhash64("line", "line_no", F.lit(1))).alias("h2")))
+    return files.join(sums, "file_name", "left").select(
+        F.lit(poll_id).cast("bigint").alias("poll_id"), F.current_timestamp().alias("poll_time"),
+        "file_name", "size_bytes", "modified_at",
+        F.md5(F.concat_ws(":", "size_bytes", "h1", "h2")).alias("md5"))

@@ -45,7 +45,7 @@ def parse_csv_line(line: Column, schema: T.StructType, options: dict | None = No
 
 # One CSV field followed by its comma (append a comma to the line first): a double-quoted
 # run with doubled quotes inside, or a run without commas or quotes.
-CSV_FIELD_PATTERN = r'("(?:[^"]|"")*"|[^,"]*),'
+CSV_FIELD_PATTERN = r'("(?:[^"]++|"")*+"|[^,"]*+),'
 
 
 def csv_tokens(line: Column) -> Column:

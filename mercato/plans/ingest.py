@@ -113,7 +113,7 @@ def run_ingest(wh: Warehouse, lines: DataFrame, entities=ENTITIES,
             customers_all = customers_all.unionByName(
                 appended["customer_records"].select(*customers_all.columns))
         except Exception as exc:  # later entities depend on customers: skip them this run
-            failures["customers"] = f"{type(exc).__name__}: {exc}"[:500]
+            failures["customers"] = f"{type(exc).__name__}: {exc}"
 
     if "orders" in entities and "customers" not in failures:
         try:
@@ -123,7 +123,7 @@ def run_ingest(wh: Warehouse, lines: DataFrame, entities=ENTITIES,
             orders_all = orders_all.unionByName(
                 appended["order_lines"].select(*orders_all.columns))
         except Exception as exc:
-            failures["orders"] = f"{type(exc).__name__}: {exc}"[:500]
+            failures["orders"] = f"{type(exc).__name__}: {exc}"
 
     if "deliveries" in entities and not failures:
         try:
@@ -139,7 +139,10 @@ def run_ingest(wh: Warehouse, lines: DataFrame, entities=ENTITIES,
                                          only_referenced_orders=True)
             appended["delivery_tasks"] = commit.append("delivery_tasks", enriched)
         except Exception as exc:
-            failures["deliveries"] = f"{type(exc).__name__}: {exc}"[:500]
+            # Rejected lines are kept only together with the tasks of the same load.
+            commit.discard("delivery_quarantine")
+            appended.pop("delivery_quarantine", None)
+            failures["deliveries"] = f"{type(exc).__name__}: {exc}"
 
     failed = set(failures) | ({"orders", "deliveries"} if "customers" in failures else set()) \
         | ({"deliveries"} if "orders" in failures else set())

@@ -318,16 +318,17 @@ def parse_customer_exports(spark: SparkSession, d: str) -> DataFrame:
 
 
 def repair_delivery_exports(spark: SparkSession, d: str) -> DataFrame:
-    """Repaired delivery rows; also written as headed CSV under the work folder,
-    never into the landing folder."""
+    """Repaired delivery rows; also written as CSV files with a header each under the
+    work folder, never into the landing folder."""
     out = new_run_dir(spark, "repaired-deliveries")
     repaired = X.repair_delivery_exports(_lines(spark, d))
     repaired.write.mode("errorifexists").parquet(out + "/rows")
     rows = spark.read.parquet(out + "/rows")
     header = ",".join(raw for raw, _, _ in DELIVERY_FIELDS)
-    csv_lines = rows.select(F.col("repaired").alias("value"))
-    spark.createDataFrame([(header,)], "value string").unionByName(csv_lines) \
-        .coalesce(1).write.mode("errorifexists").text(out + "/csv")
+    # Each line is written as it is: one column, no quoting, and a separator that no line holds.
+    rows.select(F.col("repaired").alias(header)).write.mode("errorifexists").csv(
+        out + "/csv", header=True, sep="\u0001", quote="\u0000", escapeQuotes=False, emptyValue="",
+        ignoreLeadingWhiteSpace=False, ignoreTrailingWhiteSpace=False)
     return rows
 
 
@@ -411,14 +412,14 @@ def upsert_changed_orders(spark: SparkSession, d: str) -> DataFrame:
 def continuous_ingest(spark: SparkSession, d: str) -> DataFrame:
     """Stream the landing lines table through continuous ingestion until drained."""
     wh = _warehouse(spark, d)
-    stream = CI.landing_stream(spark, d, pattern="landing_lines.parquet")
+    stream = CI.landing_table_stream(spark, T.table_path(d, "landing_lines"))
     return CI.run_continuous_ingest(wh, stream, f"{wh.root}/checkpoints/continuous_ingest")
 
 
 def streaming_revenue_by_category(spark: SparkSession, d: str) -> DataFrame:
     """Stream the landing lines table through the running revenue totals until drained."""
     run = new_run_dir(spark, "streaming-revenue")
-    stream = CI.landing_stream(spark, d, pattern="landing_lines.parquet")
+    stream = CI.landing_table_stream(spark, T.table_path(d, "landing_lines"))
     query = SR.start_streaming_revenue(stream, T.ingest_ledger(spark, d), f"{run}/checkpoint",
                                        f"{run}/totals", trigger={"availableNow": True})
     query.awaitTermination()

@@ -169,7 +169,7 @@ def report_suite(customers: DataFrame, orders: DataFrame, deliveries: DataFrame)
             part.schema  # resolve the plan now so a broken report fails here, alone
             parts.append(part)
         except Exception as exc:  # a failing report must not stop the others
-            failures[name] = f"{type(exc).__name__}: {exc}"[:500]
+            failures[name] = f"{type(exc).__name__}: {exc}"
     if not parts:
         raise RuntimeError(f"every report failed: {failures}")
     out = parts[0]

@@ -83,6 +83,10 @@ class Commit:
         self.actions.append((name, "append", self.attempt))
         return self.wh.spark.read.schema(self.wh.full_schema(name)).parquet(path)
 
+    def discard(self, name: str) -> None:
+        """Leave a table's appended rows out of this commit; their files stay unread."""
+        self.actions = [a for a in self.actions if a[:2] != (name, "append")]
+
     def reset(self, name: str) -> None:
         """Drop every earlier row of the table (base rows included) as of this commit."""
         self.actions.append((name, "reset", self.attempt))
@@ -140,10 +144,10 @@ class Warehouse:
         cached = getattr(self, "_log_cache", None)
         if cached is not None and cached[0] == version:
             return cached[1]
-        published = [n for n in self._published() if n <= version]
+        # Only complete records count: a stopped attempt may have left files beside the published one.
+        paths = [path for n, path in sorted(self._published_records().items()) if n <= version]
         rows = []
-        if published:
-            paths = [f"{self.root}/commits/version={n}" for n in published]
+        if paths:
             with_version = T.StructType(COMMIT_SCHEMA.fields
                                         + [T.StructField("version", T.IntegerType())])
             log = (self.spark.read.schema(with_version)

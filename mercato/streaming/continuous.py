@@ -26,10 +26,12 @@ import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
 from mercato.functions.text import is_data_file_name
 from mercato.plans.ingest import ENTITY_TABLE, run_ingest
+from mercato.sources import fs
 from mercato.sources.tables import LANDING_SCHEMA
 from mercato.sources.warehouse import Warehouse
 
@@ -52,12 +54,22 @@ def landing_stream(spark: SparkSession, folder: str, pattern: str | None = None,
     return reader.parquet(folder)
 
 
+def landing_table_stream(spark: SparkSession, table: str) -> DataFrame:
+    """Stream of landing lines from a stored table, be it one Parquet file or a folder of parts."""
+    if fs.glob_names(spark, f"{table}/*"):
+        return landing_stream(spark, table)
+    folder, name = table.rstrip("/").rsplit("/", 1)
+    return landing_stream(spark, folder, pattern=name)
+
+
 def _store(wh: Warehouse) -> str:
     return f"{wh.root}/landing_store"
 
 
 def _seen_lines(wh: Warehouse, buckets: list[int] | None = None) -> DataFrame:
     """Every landing line seen so far (optionally only some buckets), once each."""
+    if not fs.glob_names(wh.spark, f"{_store(wh)}/attempt=*/bucket=*"):
+        return wh.spark.createDataFrame([], LANDING_SCHEMA)
     stored = wh.spark.read.parquet(_store(wh))
     if buckets is not None:
         stored = stored.where(F.col("bucket").isin(buckets))  # partition pruning
@@ -77,12 +89,13 @@ def start_continuous_ingest(wh: Warehouse, lines: DataFrame, checkpoint: str,
                             trigger: dict | None = None) -> StreamingQuery:
     """Start loading a stream of landing lines into the warehouse; returns the running query."""
     spark = wh.spark
+    stored_schema = T.StructType([*LANDING_SCHEMA.fields, T.StructField("bucket", T.IntegerType())])
 
     def process(batch: DataFrame, epoch_id: int) -> None:
         path = f"{_store(wh)}/attempt={epoch_id}-{uuid.uuid4().hex[:12]}"
         (batch.select(*_LANDING_COLS, _bucket(F.col("file_name")).alias("bucket"))
          .write.mode("errorifexists").partitionBy("bucket").parquet(path))
-        written = spark.read.parquet(path)
+        written = spark.read.schema(stored_schema).parquet(path)
         touched = written.select("file_name").distinct()
         # At most STORE_BUCKETS small numbers come back to the driver.
         buckets = [r.bucket for r in written.select("bucket").distinct().collect()]
