@@ -14,6 +14,7 @@ import numpy as np
 import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from mercato.llm.linking import linked_groups
 from mercato.llm.tables import rows_with_ids
@@ -26,7 +27,9 @@ RANGE_BITS = 20
 BYTES_A_STEP = 1 << 21
 SHINGLES_A_STEP = 4_096
 
-SIGNATURE_TYPE = "struct<n_shingles:bigint,h1:bigint,h2:bigint,bands:array<bigint>,sketch:array<bigint>>"
+LONGS = T.ArrayType(T.LongType())
+SIGNATURE_TYPE = T.StructType([T.StructField(n, T.LongType()) for n in ("n_shingles", "h1", "h2")]
+                              + [T.StructField(n, LONGS) for n in ("bands", "sketch")])
 PLACES_A_LONG = 32  # a sketch holds the last two bits of each coordinate
 
 
@@ -135,7 +138,7 @@ def _signature(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
         yield pd.DataFrame(rows, columns=["n_shingles", "h1", "h2", "bands", "sketch"])
 
 
-@F.pandas_udf("array<bigint>")
+@F.pandas_udf(LONGS)
 def _shingle_set(texts: pd.Series) -> pd.Series:
     return pd.Series([s.view(np.int64) for s in shingles(texts.tolist())], dtype=object)
 

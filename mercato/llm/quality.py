@@ -17,6 +17,7 @@ from pyspark.ml.classification import GBTClassifier
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from mercato.session import materialize
 
@@ -56,7 +57,7 @@ def statistics(text: str) -> list[float]:
 _CLASSES = [np.frombuffer(c, np.uint8) for c in CHARACTER_CLASSES.values()]
 
 
-@F.pandas_udf("array<double>")
+@F.pandas_udf(T.ArrayType(T.DoubleType()))
 def document_statistics(texts: pd.Series) -> pd.Series:
     """STATISTICS of each text; null counts as empty."""
     return pd.Series([statistics(t or "") for t in texts], dtype=object)
