@@ -40,8 +40,9 @@ def fingerprint(text: Column) -> Column:
     text = F.coalesce(text, F.lit(""))
     words = F.concat(F.lit(" "), F.regexp_replace(F.lower(text), r"[^\p{L}\p{N}]+", " "), F.lit(" "))
     common = "|".join(sorted(set(COMMON_WORDS)))
+    # The possessive ++ keeps the stack flat however many common words follow each other.
     spots = F.regexp_extract_all(
-        F.concat(F.lit(f" {ANCHOR}"), F.regexp_replace(words, f"(?: (?:{common})(?= ))+", f" {ANCHOR}")),
+        F.concat(F.lit(f" {ANCHOR}"), F.regexp_replace(words, f"(?: (?:{common})(?= ))++", f" {ANCHOR}")),
         F.lit(f"{ANCHOR} (?=([^ {ANCHOR}]+(?: {ANCHOR})?(?: [^ {ANCHOR}]+)?))"), F.lit(1))
     hashes = F.array_sort(F.array_distinct(F.transform(spots, lambda s: F.hash(s))))
     return F.when(F.size(hashes) > 0, hashes).otherwise(F.array(F.hash(text)))
