@@ -23,7 +23,8 @@ SPACE = "▁"  # stands for a blank in pieces
 WORD = re.compile(f"{SPACE}({SPACE}*[^{SPACE}]+|{SPACE}*)")
 NONE = np.iinfo(np.int64).max  # no pair
 LAST = np.iinfo(np.int32).max  # its rank
-WORDS_A_ROUND = 200_000
+WORDS_A_ROUND = 50_000
+TEXTS_A_STEP = 500  # so that ids of few texts are in memory at once
 
 
 class Numbers(dict):
@@ -183,9 +184,9 @@ class PieceCodec:
         finish()
         return out
 
-    def decode(self, ids: np.ndarray) -> str:
+    def decode(self, ids: np.ndarray | list[int]) -> str:
         """Text of ids; control ids vanish, and so does the blank that encoding puts in front."""
-        text = b"".join(map(self.bytes.__getitem__, ids.tolist())).decode("utf-8", "replace")
+        text = b"".join(map(self.bytes.__getitem__, np.asarray(ids, np.int64).tolist())).decode("utf-8", "replace")
         return text[1:] if text.startswith(" ") else text
 
 
@@ -208,7 +209,8 @@ def encode_texts(documents: DataFrame, model_file: str | None = None, text: str
     def encode(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
         codec = PieceCodec(model.value)
         for texts in batches:
-            yield pd.Series(codec.encode(texts.tolist()), dtype=object)
+            for at in range(0, len(texts), TEXTS_A_STEP):
+                yield pd.Series(codec.encode(texts.iloc[at:at + TEXTS_A_STEP].tolist()), dtype=object)
 
     return documents.withColumn(out, encode(F.coalesce(F.col(text), F.lit(""))))
 
@@ -222,6 +224,7 @@ def decode_ids(encoded: DataFrame, model_file: str | None = None, ids: str = "id
     def decode(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
         codec = PieceCodec(model.value)
         for rows in batches:
-            yield pd.Series([codec.decode(np.asarray(r, np.int64)) for r in rows], dtype=object)
+            for at in range(0, len(rows), TEXTS_A_STEP):
+                yield pd.Series([codec.decode(r) for r in rows.iloc[at:at + TEXTS_A_STEP]], dtype=object)
 
     return encoded.withColumn(out, decode(F.coalesce(F.col(ids), F.array().cast("array<int>"))))
