@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from mercato.session import materialize
 
-FIRST_PIVOTS, MORE_PIVOTS = 4, 16
+FIRST_PIVOTS, MORE_PIVOTS = 4, 64
 
 
 def _state(edges: DataFrame) -> tuple:
@@ -64,6 +64,17 @@ def _size_classes(percent: int) -> Column:
     return F.array(first, first + 1)
 
 
+def _own_values(sets: DataFrame) -> DataFrame:
+    """How many values of each item no other item has (id, own); items without any have no row.
+
+    Such values keep an item from being similar to any other, so heavily edited
+    copies of one text are told apart without comparing them in pairs.
+    """
+    values = sets.select("id", F.explode("values").alias("value"))
+    return (values.groupBy("value").agg(F.count("*").alias("n"), F.min("id").alias("id")).where("n = 1")
+            .groupBy("id").agg(F.count("*").cast("int").alias("own")))
+
+
 def linked_groups(members: DataFrame, sets: DataFrame, percent: int, likely=None) -> DataFrame:
     """Groups of items linked by similarity: node and component, for linked items only.
 
@@ -73,7 +84,10 @@ def linked_groups(members: DataFrame, sets: DataFrame, percent: int, likely=None
     also has a small column ``sketch``; pairs for whose two sketches ``likely``
     is false are not compared in full.
     """
-    sizes = sets.select("id", F.size("values").alias("size"), *(["sketch"] if likely else []))
+    sizes = (sets.select("id", F.size("values").alias("size"), *(["sketch"] if likely else []))
+             .join(_own_values(sets), "id", "left")
+             .withColumn("common", F.col("size") - F.coalesce("own", F.lit(0))).drop("own")
+             .where(F.col("common") * 100 >= F.col("size") * percent))
     live = materialize(members.select("bucket", "id").distinct().join(sizes, "id"), "bucket-members")
     groups, pivots = None, FIRST_PIVOTS
     while True:
@@ -85,11 +99,15 @@ def linked_groups(members: DataFrame, sets: DataFrame, percent: int, likely=None
         tagged = materialize(tagged.join(still, "bucket").select("bucket", "component", *sizes.columns), "bucket-members")
         if tagged.isEmpty():
             break
-        # The same items lead in all their buckets, so most pairs of different buckets coincide.
+        # Items with the fewest values of their own are like the most others. They lead in all their buckets,
+        # so most pairs of different buckets coincide.
+        own = F.expr("(size - common) * 1000 div size")
         leaders = (tagged.groupBy("bucket", F.pmod(F.xxhash64("id"), F.lit(pivots)).alias("part"))
-                   .agg(F.min(F.struct(F.xxhash64(F.lit(1), "id").alias("order"), "component", *sizes.columns)).alias("leader"))
+                   .agg(F.min(F.struct(own.alias("own"), F.xxhash64(F.lit(1), "id").alias("order"),
+                                      "component", *sizes.columns)).alias("leader"))
                    .select("bucket", "leader"))
-        near = F.least("size", "leader.size") * 100 >= F.greatest("size", "leader.size") * percent
+        most = F.least("common", "leader.common")
+        near = most * 100 >= (F.col("size") + F.col("leader.size") - most) * percent
         if likely:
             near &= likely(F.col("sketch"), F.col("leader.sketch"))
         pairs = (tagged.join(leaders, "bucket").where((F.col("component") != F.col("leader.component")) & near)
