@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from mercato.session import materialize
 
 FIRST_PIVOTS, MORE_PIVOTS = 4, 64
+PARITY_LONGS = 8
 
 
 def _state(edges: DataFrame) -> tuple:
@@ -64,15 +65,24 @@ def _size_classes(percent: int) -> Column:
     return F.array(first, first + 1)
 
 
-def _own_values(sets: DataFrame) -> DataFrame:
-    """How many values of each item no other item has (id, own); items without any have no row.
+def _parities(values: str) -> Column:
+    """Which of 64 * PARITY_LONGS places an odd number of a set's values fall on, as bits.
 
-    Such values keep an item from being similar to any other, so heavily edited
-    copies of one text are told apart without comparing them in pairs.
+    A value that only one of two sets has changes one bit, so the sets differ in at
+    least as many values as their parities differ in bits.
     """
-    values = sets.select("id", F.explode("values").alias("value"))
-    return (values.groupBy("value").agg(F.count("*").alias("n"), F.min("id").alias("id")).where("n = 1")
-            .groupBy("id").agg(F.count("*").cast("int").alias("own")))
+    return F.array(*(F.expr(
+        f"aggregate(filter({values}, v -> pmod(shiftright(v, 6), {PARITY_LONGS}) = {i}), 0L, "
+        "(bits, v) -> bits ^ shiftleft(1L, cast(v & 63 as int)))") for i in range(PARITY_LONGS)))
+
+
+def _near_enough(a: str, b: str, percent: int) -> Column:
+    """False only for sets that cannot be ``similar``, by their sizes and parities."""
+    size = lambda item: F.col(f"{item}size")
+    differ = sum((F.bit_count(F.col(f"{a}parities")[i].bitwiseXOR(F.col(f"{b}parities")[i]))
+                  for i in range(PARITY_LONGS)), F.lit(0))
+    differ = F.greatest(differ, F.abs(size(a) - size(b))).cast("long")
+    return differ * (100 + percent) <= (size(a) + size(b)) * (100 - percent)
 
 
 def linked_groups(members: DataFrame, sets: DataFrame, percent: int, likely=None) -> DataFrame:
@@ -84,10 +94,8 @@ def linked_groups(members: DataFrame, sets: DataFrame, percent: int, likely=None
     also has a small column ``sketch``; pairs for whose two sketches ``likely``
     is false are not compared in full.
     """
-    sizes = (sets.select("id", F.size("values").alias("size"), *(["sketch"] if likely else []))
-             .join(_own_values(sets), "id", "left")
-             .withColumn("common", F.col("size") - F.coalesce("own", F.lit(0))).drop("own")
-             .where(F.col("common") * 100 >= F.col("size") * percent))
+    sizes = sets.select("id", F.size("values").alias("size"), _parities("values").alias("parities"),
+                        *(["sketch"] if likely else []))
     live = materialize(members.select("bucket", "id").distinct().join(sizes, "id"), "bucket-members")
     groups, pivots = None, FIRST_PIVOTS
     while True:
@@ -99,15 +107,11 @@ def linked_groups(members: DataFrame, sets: DataFrame, percent: int, likely=None
         tagged = materialize(tagged.join(still, "bucket").select("bucket", "component", *sizes.columns), "bucket-members")
         if tagged.isEmpty():
             break
-        # Items with the fewest values of their own are like the most others. They lead in all their buckets,
-        # so most pairs of different buckets coincide.
-        own = F.expr("(size - common) * 1000 div size")
+        # The same items lead in all their buckets, so most pairs of different buckets coincide.
         leaders = (tagged.groupBy("bucket", F.pmod(F.xxhash64("id"), F.lit(pivots)).alias("part"))
-                   .agg(F.min(F.struct(own.alias("own"), F.xxhash64(F.lit(1), "id").alias("order"),
-                                      "component", *sizes.columns)).alias("leader"))
+                   .agg(F.min(F.struct(F.xxhash64(F.lit(1), "id").alias("order"), "component", *sizes.columns)).alias("leader"))
                    .select("bucket", "leader"))
-        most = F.least("common", "leader.common")
-        near = most * 100 >= (F.col("size") + F.col("leader.size") - most) * percent
+        near = _near_enough("", "leader.", percent)
         if likely:
             near &= likely(F.col("sketch"), F.col("leader.sketch"))
         pairs = (tagged.join(leaders, "bucket").where((F.col("component") != F.col("leader.component")) & near)
