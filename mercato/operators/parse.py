@@ -43,6 +43,27 @@ def parse_csv_line(line: Column, schema: T.StructType, options: dict | None = No
     return F.from_csv(line, schema.simpleString(), {**CSV_READ_OPTIONS, **(options or {})})
 
 
+# A decimal number; Java's own parser also takes '12d', '0x1p3', 'NaN' and padded text.
+NUMBER = r"\A[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?\z"
+
+
+def decimals_as_text(schema: T.StructType) -> T.StructType:
+    """The schema with its double fields as text, to be typed by ``typed_fields``."""
+    return T.StructType([T.StructField(f.name, T.StringType() if isinstance(f.dataType, T.DoubleType) else f.dataType)
+                         for f in schema.fields])
+
+
+def typed_fields(row: str, schema: T.StructType) -> list[Column]:
+    """Columns of a struct read with ``decimals_as_text``; text that is not a number becomes null."""
+    def typed(f: T.StructField) -> Column:
+        field = F.col(f"{row}.{f.name}")
+        if isinstance(f.dataType, T.DoubleType):
+            field = F.when(field.rlike(NUMBER), field.try_cast("double"))
+        return field.alias(f.name)
+
+    return [typed(f) for f in schema.fields]
+
+
 # One CSV field followed by its comma (append a comma to the line first): a double-quoted
 # run with doubled quotes inside, or a run without commas or quotes.
 CSV_FIELD_PATTERN = r'("(?:[^"]++|"")*+"|[^,"]*+),'
@@ -63,8 +84,8 @@ def unquote_csv_field(tok: Column) -> Column:
 
 def parse_order_lines(data: DataFrame, keep: tuple[str, ...] = ("file_name", "line_no")) -> DataFrame:
     """Order export data lines as the 45 typed order columns, bound by position."""
-    parsed = data.select(*keep, parse_csv_line(F.col("line"), ORDER_LINE_SCHEMA).alias("_r"))
-    return parsed.select(*keep, "_r.*")
+    parsed = data.select(*keep, parse_csv_line(F.col("line"), decimals_as_text(ORDER_LINE_SCHEMA)).alias("_r"))
+    return parsed.select(*keep, *typed_fields("_r", ORDER_LINE_SCHEMA))
 
 
 # Customer JSON -----------------------------------------------------------------
@@ -120,12 +141,12 @@ def parse_order_lines_by_header(lines: DataFrame, data: DataFrame) -> DataFrame:
     """
     files = data.select("file_name").distinct()
     headers = lines.where(F.col("line_no") == 0).join(files, "file_name", "left_semi")
-    names = F.transform(F.split(F.col("line"), ",", -1), lambda x: header_binding_name(x))
+    names = F.transform(csv_tokens(F.col("line")), lambda x: header_binding_name(F.coalesce(unquote_csv_field(x), F.lit(""))))
     index_cols = [F.array_position(F.col("_names"), name).cast("int").alias(f"_i{k}")
                   for k, (_, name, _) in enumerate(ORDER_FIELDS)]
     header_index = headers.withColumn("_names", names).select("file_name", *index_cols)
     # Fields beyond the widest header bind to no column, so that width bounds the parse.
-    width = headers.agg(F.max(F.size(F.split("line", ",", -1)))).first()[0] or 1
+    width = headers.agg(F.max(F.size(csv_tokens(F.col("line"))))).first()[0] or 1
     as_text = T.StructType([T.StructField(f"f{i}", T.StringType()) for i in range(width)])
     split_fields = data.join(header_index, "file_name").select(
         "file_name", "line_no", parse_csv_line(F.col("line"), as_text).alias("_f"),

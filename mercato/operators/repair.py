@@ -18,7 +18,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from mercato.functions.text import first_digit_run
-from mercato.operators.parse import parse_csv_line
+from mercato.operators.parse import decimals_as_text, parse_csv_line, typed_fields
 from mercato.schemas import DELIVERY_FIELDS, struct_of
 
 DELIVERY_WIDTH = 30
@@ -79,9 +79,9 @@ def parse_repaired_deliveries(repaired: DataFrame,
     The repaired text holds no quoting of its own, so it is parsed with quoting off;
     empty or unparsable fields become null exactly as in order exports.
     """
-    typed = repaired.select(*keep, parse_csv_line(F.col("repaired"), DELIVERY_LINE_SCHEMA,
+    typed = repaired.select(*keep, parse_csv_line(F.col("repaired"), decimals_as_text(DELIVERY_LINE_SCHEMA),
                                                   {"quote": ""}).alias("_r"))
-    return typed.select(*keep, "_r.*").withColumn("order_id", first_digit_run("order_id"))
+    return typed.select(*keep, *typed_fields("_r", DELIVERY_LINE_SCHEMA)).withColumn("order_id", first_digit_run("order_id"))
 
 
 def delivery_export_lines(data_lines: DataFrame) -> DataFrame:

@@ -19,7 +19,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from mercato.functions.text import entity_of_name, standalone_number
 from mercato.sources import fs
-from mercato.operators.parse import ORDER_LINE_SCHEMA, parse_csv_line
+from mercato.operators.parse import ORDER_LINE_SCHEMA, decimals_as_text, parse_csv_line, typed_fields
 
 
 TOTALS_SCHEMA = T.StructType([
@@ -38,8 +38,8 @@ def order_lines_past_offset(lines: DataFrame, ledger: DataFrame) -> DataFrame:
         .where(F.col("market").isNotNull())
     past = (with_market.join(offsets, "file_name", "left")
             .where((F.col("line_no") - 1) >= F.coalesce(F.col("_off"), F.lit(0))))
-    return past.select("market", parse_csv_line(F.col("line"), ORDER_LINE_SCHEMA).alias("r")) \
-        .select("market", "r.category_name", "r.total_price")
+    return past.select("market", parse_csv_line(F.col("line"), decimals_as_text(ORDER_LINE_SCHEMA)).alias("r")) \
+        .select("market", *typed_fields("r", ORDER_LINE_SCHEMA)).select("market", "category_name", "total_price")
 
 
 def revenue_by_market_category(rows: DataFrame) -> DataFrame:

@@ -202,3 +202,24 @@ def test_header_binding_and_customer_parse_sql(spark, request, which):
     lines = tables.landing_lines(spark, d)
     assert_same(X.load_with_header_binding(lines), duck(d), X.LOAD_WITH_HEADER_BINDING_SQL)
     assert_same(X.parse_customer_exports(lines), duck(d), I.PARSE_CUSTOMER_EXPORTS_SQL)
+
+
+def test_only_decimal_text_is_a_number(spark):
+    from mercato.operators.parse import parse_order_lines
+    # made-up unit prices
+    texts = ["12", "-1.5e2", ".5", "7.", "12d", "1f", "0x1p3", "NaN", "Infinity", " 3", "3 ", "1,2"]
+    lines = spark.createDataFrame([("o.csv", i, f'1,,,,,,,"{t}"') for i, t in enumerate(texts)],
+                                  "file_name string, line_no long, line string")
+    got = [r.unit_price for r in parse_order_lines(lines).orderBy("line_no").collect()]
+    assert got == [12.0, -150.0, 0.5, 7.0] + [None] * 8
+    assert got == [parse_order_line(r.line)[7] for r in lines.orderBy("line_no").collect()]
+
+
+def test_quoted_header_names_bind(spark):
+    from mercato.operators.parse import parse_order_lines_by_header
+    from mercato.schemas import ORDER_FIELDS
+    first, second = ORDER_FIELDS[0][0], ORDER_FIELDS[1][0]
+    lines = spark.createDataFrame([("o.csv", 0, f'"{second}","a, b","{first}"'), ("o.csv", 1, "Done,x,5")],
+                                  "file_name string, line_no long, line string")
+    row = parse_order_lines_by_header(lines, lines.where("line_no > 0")).first()
+    assert (str(row[ORDER_FIELDS[0][1]]), row[ORDER_FIELDS[1][1]]) == ("5", "Done")
