@@ -16,6 +16,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
+from mercato.functions.money import money_sum
 from mercato.functions.text import first_digit_run
 from mercato.functions.time import utc_date, utc_hour, utc_month, utc_month_index
 
@@ -351,7 +352,7 @@ def top_merchants_per_market(orders: DataFrame, k: int = 10) -> DataFrame:
     """
     earnings = (orders.where(F.col("merchant_id").isNotNull())
                 .groupBy("market", "merchant_id")
-                .agg(F.sum("merchant_earning").alias("earnings"))
+                .agg(money_sum("merchant_earning").alias("earnings"))
                 .where(F.col("earnings").isNotNull()))
     w = Window.partitionBy("market").orderBy(F.col("earnings").desc())
     return (earnings.withColumn("rank", F.rank().over(w)).where(F.col("rank") <= k)

@@ -15,6 +15,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from mercato.functions.money import money_sum
+
 
 def _by_metric(df: DataFrame, metric: str, key: str) -> DataFrame:
     return df.orderBy(F.col(metric).desc_nulls_last(), F.col(key).asc_nulls_last())
@@ -124,7 +126,7 @@ FROM order_lines
 
 def revenue_by_category(orders: DataFrame) -> DataFrame:
     """Line revenue (total_price) per category, any status, largest first."""
-    sums = orders.groupBy("category_name").agg(F.sum("total_price").alias("total_revenue"))
+    sums = orders.groupBy("category_name").agg(money_sum("total_price").alias("total_revenue"))
     return _by_metric(sums, "total_revenue", "category_name")
 
 
@@ -136,7 +138,7 @@ GROUP BY category_name ORDER BY total_revenue DESC NULLS LAST, category_name ASC
 
 def merchant_earnings_ranked(orders: DataFrame) -> DataFrame:
     """Merchants by total earnings, highest first."""
-    sums = orders.groupBy("merchant_id").agg(F.sum("merchant_earning").alias("total_earnings"))
+    sums = orders.groupBy("merchant_id").agg(money_sum("merchant_earning").alias("total_earnings"))
     return _by_metric(sums, "total_earnings", "merchant_id")
 
 
@@ -160,7 +162,7 @@ GROUP BY order_status ORDER BY order_count DESC, order_status ASC NULLS LAST
 
 def sales_by_payment_method(orders: DataFrame) -> DataFrame:
     """Line sales per payment method, largest first."""
-    sums = orders.groupBy("payment_method").agg(F.sum("total_price").alias("total_sales"))
+    sums = orders.groupBy("payment_method").agg(money_sum("total_price").alias("total_sales"))
     return _by_metric(sums, "total_sales", "payment_method")
 
 

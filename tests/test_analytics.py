@@ -151,3 +151,10 @@ def test_duplicate_fingerprint_separates_null_positions(spark):
     assert (r.total_rows, r.distinct_rows, r.repeated_rows) == (5, 3, 2)
     df2 = spark.createDataFrame([(0.0, 1), (-0.0, 1)], "v double, market int")
     assert Q.duplicate_rows(df2, "t").collect()[0].distinct_rows == 1
+
+
+def test_equal_earnings_share_a_rank_in_any_row_order(spark):
+    rows = [(1, m, e) for m, amounts in (("a", (0.1, 0.2, 0.3)), ("b", (0.3, 0.2, 0.1))) for e in amounts]
+    orders = spark.createDataFrame(rows, "market int, merchant_id string, merchant_earning double").coalesce(1)
+    ranked = A.top_merchants_per_market(orders).collect()
+    assert [(r["rank"], r.earnings) for r in ranked] == [(1, 0.6), (1, 0.6)]
