@@ -1,7 +1,7 @@
 """Near-duplicate lines across all documents; one line of each group stays.
 
-Lines are compared by character shingles: the twelve characters from the start
-of each word on. MinHash signatures put lines in buckets, full shingle sets
+Lines are compared by character shingles: the twelve characters from each
+character on, so text without blanks and long words count in full. MinHash signatures put lines in buckets, full shingle sets
 decide, and linked lines form groups. All of it runs on lines' 64-bit hashes, so
 a line that many documents share is one item.
 """
@@ -15,7 +15,9 @@ from mercato.llm.linking import linked_groups
 from mercato.llm.tables import rows_with_ids
 from mercato.session import materialize
 
-SHINGLE = r"(?<![^\x20\x09])(?=([^\x20\x09].{0,11}))"
+SHINGLE_CHARS = 12
+#: Pieces of a line that together hold each of its shingles once; finding a place in a short piece is quick.
+PIECE = r"(?s)(?=(.{12,43})).{1,32}"
 MIN_CHARS = 20
 PERCENT = 80
 BANDS, ROWS = 8, 3  # lines alike by 80 % share a band 997 times in 1,000, by 90 % nearly always
@@ -30,8 +32,18 @@ def _lines(documents: DataFrame) -> DataFrame:
             .withColumn("line_hash", F.xxhash64("line")))
 
 
-def _shingles(line: Column) -> Column:
-    return F.regexp_extract_all(line, F.lit(SHINGLE), F.lit(1))
+def _pieces(line: Column) -> Column:
+    return F.regexp_extract_all(line, F.lit(PIECE), F.lit(1))
+
+
+def _starts(piece: Column) -> Column:
+    return F.sequence(F.lit(1), F.length(piece) - (SHINGLE_CHARS - 1))
+
+
+def _shingle_hashes(line: Column) -> Column:
+    """Distinct hashes of a line's shingles."""
+    return F.array_distinct(F.flatten(F.transform(_pieces(line), lambda piece: F.transform(
+        _starts(piece), lambda at: F.xxhash64(F.substring(piece, at, F.lit(SHINGLE_CHARS)))))))
 
 
 def _buckets(lines: DataFrame) -> DataFrame:
@@ -40,8 +52,9 @@ def _buckets(lines: DataFrame) -> DataFrame:
     The shingles' hashes are ranked anew for each coordinate by exclusive or with
     a constant; minima are summed up within a task before they are shuffled.
     """
-    shingles = lines.select("line_hash", F.explode(_shingles(F.col("line"))).alias("shingle"))
-    hashed = shingles.select("line_hash", F.hash("shingle").alias("h"))
+    pieces = lines.select("line_hash", F.explode(_pieces(F.col("line"))).alias("piece"))
+    places = pieces.select("line_hash", "piece", F.explode(_starts(F.col("piece"))).alias("at"))
+    hashed = places.select("line_hash", F.hash(F.substring("piece", F.col("at"), F.lit(SHINGLE_CHARS))).alias("h"))
     constants = [(i * 0x9E3779B1 + 0x7F4A7C15) % (1 << 32) - (1 << 31) for i in range(BANDS * ROWS)]
     signature = hashed.groupBy("line_hash").agg(
         *(F.min(F.col("h").bitwiseXOR(F.lit(c))).alias(f"m{i}") for i, c in enumerate(constants)))
@@ -62,8 +75,7 @@ def repeated_lines(documents: DataFrame, percent: int = PERCENT) -> DataFrame:
     members = materialize(members.join(shared, "bucket").select("bucket", "id"), "line-buckets")
     ids = materialize(members.select(F.col("id").alias("line_hash")).distinct(), "line-candidates")
     sets = (rows_with_ids(lines.select("line_hash", "line"), ids, "line_hash").dropDuplicates(["line_hash"])
-            .select(F.col("line_hash").alias("id"),
-                    F.array_distinct(F.transform(_shingles(F.col("line")), lambda s: F.xxhash64(s))).alias("values")))
+            .select(F.col("line_hash").alias("id"), _shingle_hashes(F.col("line")).alias("values")))
     groups = linked_groups(members, materialize(sets, "line-sets"), percent)
     places = materialize(lines.select("doc_id", "line_no", "line_hash"), "line-places")
     firsts = (places.groupBy("line_hash").agg(F.min(F.struct("doc_id", "line_no")).alias("first"), F.count("*").alias("n"))
