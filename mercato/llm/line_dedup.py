@@ -18,17 +18,18 @@ from mercato.session import materialize
 SHINGLE_CHARS = 12
 #: Pieces of a line that together hold each of its shingles once; finding a place in a short piece is quick.
 PIECE = r"(?s)(?=(.{12,43})).{1,32}"
-MIN_CHARS = 20
+NOT_BLANK = r"[^\s\p{Z}]"
+MIN_CHARS = 20  # shorter lines have too few shingles to tell a close copy; they repeat only when equal
 PERCENT = 80
 BANDS, ROWS = 8, 3  # lines alike by 80 % share a band 997 times in 1,000, by 90 % nearly always
 
 
 def _lines(documents: DataFrame) -> DataFrame:
-    """One row per line that takes part: doc_id, line_no from 0, line and its hash."""
+    """One row per line that is not blank: doc_id, line_no from 0, line and its hash."""
     text = F.coalesce("text", F.lit(""))
     lines = documents.select("doc_id", F.posexplode(F.split(text, "\n")).alias("line_no", "line"))
     line = F.lower(F.trim("line"))
-    return (lines.select("doc_id", "line_no", line.alias("line")).where(F.length("line") >= MIN_CHARS)
+    return (lines.select("doc_id", "line_no", line.alias("line")).where(F.col("line").rlike(NOT_BLANK))
             .withColumn("line_hash", F.xxhash64("line")))
 
 
@@ -63,18 +64,20 @@ def _buckets(lines: DataFrame) -> DataFrame:
 
 
 def repeated_lines(documents: DataFrame, percent: int = PERCENT) -> DataFrame:
-    """Lines to drop, one row per document: doc_id, n_lines (that took part) and dropped, their numbers from 0.
+    """Lines to drop, one row per document: doc_id, n_lines (not blank) and dropped, their numbers from 0.
 
-    Lines are trimmed and lower-cased; those under MIN_CHARS characters are left
-    alone. Of each group of lines alike by at least ``percent``, the first line of
-    the smallest doc_id stays. Null and empty texts have no lines.
+    Lines are trimmed and lower-cased. Of each group of lines alike by at least
+    ``percent``, or equal if they have under MIN_CHARS characters, the first line of
+    the smallest doc_id stays. Blank lines are left alone; null and empty texts
+    have no lines.
     """
     lines = _lines(documents)
-    members = materialize(_buckets(lines), "line-buckets")
+    long_lines = lines.where(F.length("line") >= MIN_CHARS)
+    members = materialize(_buckets(long_lines), "line-buckets")
     shared = members.groupBy("bucket").count().where("count > 1").select("bucket")
     members = materialize(members.join(shared, "bucket").select("bucket", "id"), "line-buckets")
     ids = materialize(members.select(F.col("id").alias("line_hash")).distinct(), "line-candidates")
-    sets = (rows_with_ids(lines.select("line_hash", "line"), ids, "line_hash").dropDuplicates(["line_hash"])
+    sets = (rows_with_ids(long_lines.select("line_hash", "line"), ids, "line_hash").dropDuplicates(["line_hash"])
             .select(F.col("line_hash").alias("id"), _shingle_hashes(F.col("line")).alias("values")))
     groups = linked_groups(members, materialize(sets, "line-sets"), percent)
     places = materialize(lines.select("doc_id", "line_no", "line_hash"), "line-places")
