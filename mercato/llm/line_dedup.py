@@ -50,15 +50,15 @@ def _shingle_hashes(line: Column) -> Column:
 def _buckets(lines: DataFrame) -> DataFrame:
     """MinHash buckets (bucket, id) of distinct lines.
 
-    The shingles' hashes are ranked anew for each coordinate by exclusive or with
-    a constant; minima are summed up within a task before they are shuffled.
+    Each coordinate hashes the shingles anew with a seed of its own, so that its
+    minimum says something new for short lines too; minima are summed up within a
+    task before they are shuffled.
     """
     pieces = lines.select("line_hash", F.explode(_pieces(F.col("line"))).alias("piece"))
     places = pieces.select("line_hash", "piece", F.explode(_starts(F.col("piece"))).alias("at"))
     hashed = places.select("line_hash", F.hash(F.substring("piece", F.col("at"), F.lit(SHINGLE_CHARS))).alias("h"))
-    constants = [(i * 0x9E3779B1 + 0x7F4A7C15) % (1 << 32) - (1 << 31) for i in range(BANDS * ROWS)]
     signature = hashed.groupBy("line_hash").agg(
-        *(F.min(F.col("h").bitwiseXOR(F.lit(c))).alias(f"m{i}") for i, c in enumerate(constants)))
+        *(F.min(F.hash(F.lit(i), F.col("h"))).alias(f"m{i}") for i in range(BANDS * ROWS)))
     bands = F.array(*(F.xxhash64(F.lit(b), *(f"m{b * ROWS + r}" for r in range(ROWS))) for b in range(BANDS)))
     return signature.select(F.col("line_hash").alias("id"), F.explode(bands).alias("bucket"))
 
