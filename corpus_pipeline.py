@@ -14,6 +14,7 @@ from mercato.llm.tables import rows_with_ids
 from mercato.session import materialize
 
 TOXIC = 0.5
+NEAR_PERCENT = 80
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
@@ -36,7 +37,7 @@ def drop_copies(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFram
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Keep one document of each group of near duplicates."""
-    return _without(docs, near_dedup.near_duplicates(docs))
+    return _without(docs, near_dedup.near_duplicates(docs, NEAR_PERCENT))
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:

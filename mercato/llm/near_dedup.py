@@ -8,6 +8,7 @@ of their signatures are candidates, and full shingle sets decide.
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterator
 
 import numpy as np
@@ -22,7 +23,8 @@ from mercato.session import materialize
 
 SHINGLE_WORDS = 5
 PERCENT = 85
-BANDS, ROWS = 20, 5  # a pair at 85 % shares no band once in 120,000 times
+ROWS = 5
+ONE_MISS_IN = 120_000  # pairs at the least similarity, for want of a common band
 RANGE_BITS = 20
 BYTES_A_STEP = 1 << 21
 SHINGLES_A_STEP = 4_096
@@ -33,6 +35,11 @@ SIGNATURE_TYPE = T.StructType([T.StructField(n, T.LongType()) for n in ("n_shing
 PLACES_A_LONG = 32  # a sketch holds the last two bits of each coordinate
 
 
+def band_count(percent: int) -> int:
+    """Bands that pairs alike by ``percent`` need to miss each other once in ONE_MISS_IN times at most."""
+    return math.ceil(math.log(ONE_MISS_IN) / -math.log1p(-min(percent / 100, 0.999) ** ROWS))
+
+
 def _mixed(x: np.ndarray) -> np.ndarray:
     """64-bit hash of each 64-bit number."""
     x = (x ^ (x >> np.uint64(30))) * np.uint64(0xBF58476D1CE4E5B9)
@@ -85,10 +92,10 @@ def shingles(texts: list[str]) -> Iterator[np.ndarray]:
 
 
 class CirculantMinHash:
-    """Signatures of BANDS * ROWS coordinates from two permutations."""
+    """Signatures of ``bands`` * ROWS coordinates from two permutations."""
 
-    def __init__(self):
-        size, k = 1 << RANGE_BITS, BANDS * ROWS
+    def __init__(self, bands: int):
+        size, k = 1 << RANGE_BITS, bands * ROWS
         ranks = np.random.default_rng(20).permutation(size).astype(np.int32)
         self.windows = np.lib.stride_tricks.sliding_window_view(np.r_[ranks, ranks[:k]], k)
         self.factors = _mixed(np.arange(1, ROWS + 1, dtype=np.uint64)) | np.uint64(1)
@@ -98,7 +105,7 @@ class CirculantMinHash:
         places = (_mixed(hashes + np.uint64(77)) >> np.uint64(64 - RANGE_BITS)).astype(np.int64)
         lowest = np.min([self.windows[places[i:i + SHINGLES_A_STEP]].min(axis=0)
                          for i in range(0, len(places), SHINGLES_A_STEP)], axis=0)
-        rows = lowest.astype(np.uint64).reshape(BANDS, ROWS) + np.uint64(1)
+        rows = lowest.astype(np.uint64).reshape(-1, ROWS) + np.uint64(1)
         bits = np.zeros(-(-len(lowest) // PLACES_A_LONG) * PLACES_A_LONG, np.uint64)
         bits[:len(lowest)] = lowest & 3
         sketch = (bits.reshape(-1, PLACES_A_LONG) << np.arange(0, 64, 2, dtype=np.uint64)).sum(axis=1)
@@ -111,7 +118,7 @@ def maybe_similar(percent: int):
     It turns down a pair at ``percent`` only when five standard deviations more
     coordinates differ than expected, about once in 200,000 times.
     """
-    places = BANDS * ROWS
+    places = band_count(percent) * ROWS
     expected = places * (1 - percent / 100) * 0.75  # a quarter of differing coordinates share two bits
     limit = expected + 5 * (expected * (1 - expected / places)) ** 0.5
 
@@ -129,13 +136,16 @@ def _signed(x: np.uint64) -> int:
     return int(np.asarray(x, np.uint64).view(np.int64))
 
 
-@F.pandas_udf(SIGNATURE_TYPE)
-def _signature(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
-    minhash = CirculantMinHash()
-    for texts in batches:
-        rows = [(len(s), _signed(s.sum()), _signed(_mixed(s).sum()), *(minhash.bands(s) if len(s) else ([], [])))
-                for s in shingles(texts.tolist())]
-        yield pd.DataFrame(rows, columns=["n_shingles", "h1", "h2", "bands", "sketch"])
+def _signature(text: Column, bands: int) -> Column:
+    @F.pandas_udf(SIGNATURE_TYPE)
+    def signature(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
+        minhash = CirculantMinHash(bands)
+        for texts in batches:
+            rows = [(len(s), _signed(s.sum()), _signed(_mixed(s).sum()), *(minhash.bands(s) if len(s) else ([], [])))
+                    for s in shingles(texts.tolist())]
+            yield pd.DataFrame(rows, columns=["n_shingles", "h1", "h2", "bands", "sketch"])
+
+    return signature(text)
 
 
 @F.pandas_udf(LONGS)
@@ -153,7 +163,7 @@ def near_duplicates(documents: DataFrame, percent: int = PERCENT) -> DataFrame:
     the search as one, so copies are never paired with each other.
     """
     text = F.coalesce("text", F.lit("")).alias("text")
-    signed = materialize(documents.select("doc_id", _signature(text).alias("s")).select("doc_id", "s.*"), "signatures")
+    signed = materialize(documents.select("doc_id", _signature(text, band_count(percent)).alias("s")).select("doc_id", "s.*"), "signatures")
     equal = ["n_shingles", "h1", "h2"]
     first = signed.where("n_shingles > 0").groupBy(*equal).agg(F.min("doc_id").alias("first_id"))
     signed_first = materialize(signed.join(first, equal, "left").select(
