@@ -1,9 +1,9 @@
 """Document fingerprints from spot signatures.
 
 A spot signature is an anchor, one or more common words, with the next two
-content words. Common words are dense in prose and rare in menus, tables and
-keyword lists, so the signatures follow a document's own text. A fingerprint is
-the set of a text's hashed signatures.
+content words. Content words out of reach of an anchor, as in tables, code and
+other languages, begin signatures of their own, so that every content word counts.
+A fingerprint is the set of a text's hashed signatures.
 """
 
 from __future__ import annotations
@@ -34,16 +34,18 @@ ROWS_A_RANGE, MAX_RANGES = 4_000, 2_000
 def fingerprint(text: Column) -> Column:
     """Sorted distinct hashes of a text's spot signatures, as array<int>.
 
-    The beginning of a text counts as an anchor too. A text without any content
+    The beginning of a text counts as an anchor too. After an anchor's first word,
+    each word that another one follows directly begins a signature as well. A text without any content
     word has one signature, its own hash; null counts as empty.
     """
     text = F.coalesce(text, F.lit(""))
     words = F.concat(F.lit(" "), F.regexp_replace(F.lower(text), r"[^\p{L}\p{N}]+", " "), F.lit(" "))
     common = "|".join(sorted(set(COMMON_WORDS)))
+    word = f"[^ {ANCHOR}]++"
     # The possessive ++ keeps the stack flat however many common words follow each other.
     spots = F.regexp_extract_all(
         F.concat(F.lit(f" {ANCHOR}"), F.regexp_replace(words, f"(?: (?:{common})(?= ))++", f" {ANCHOR}")),
-        F.lit(f"{ANCHOR} (?=([^ {ANCHOR}]+(?: {ANCHOR})?(?: [^ {ANCHOR}]+)?))"), F.lit(1))
+        F.lit(f" (?=((?<={ANCHOR} ){word}(?: {ANCHOR})?(?: {word})?|{word} {word}(?: {word})?))"), F.lit(1))
     hashes = F.array_sort(F.array_distinct(F.transform(spots, lambda s: F.hash(s))))
     return F.when(F.size(hashes) > 0, hashes).otherwise(F.array(F.hash(text)))
 
