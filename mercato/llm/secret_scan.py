@@ -27,8 +27,11 @@ CANDIDATE = re.compile(r"(?<![A-Za-z0-9+/_=-])[A-Za-z0-9+/_=-]{16,}")
 #: Hex digits in MD5, SHA-1, SHA-224, SHA-256, SHA-384 and SHA-512 digests.
 DIGEST_LENGTHS = {32, 40, 56, 64, 96, 128}
 DIGEST = re.compile(r"[0-9a-f]+|[0-9A-F]+")
-#: UUIDs, and names made of words, numbers or both that separators hold together.
-IDENTIFIER = re.compile(r"[0-9a-fA-F]{8}(-[0-9a-fA-F]{4}){3}-[0-9a-fA-F]{12}|([A-Z]?[a-z]*|[A-Z]+|[0-9]+)([-_/+=]+([A-Z]?[a-z]*|[A-Z]+|[0-9]+))*")
+UUID = re.compile(r"[0-9a-fA-F]{8}(-[0-9a-fA-F]{4}){3}-[0-9a-fA-F]{12}")
+#: Runs of letters, numbers or both that separators hold together: names, if the letters make words.
+NAME = re.compile(r"([A-Z]?[a-z]*|[A-Z]+|[0-9]+)([-_/+=]+([A-Z]?[a-z]*|[A-Z]+|[0-9]+))*")
+LETTERS = re.compile(r"[A-Za-z]+")
+MIN_LETTERS = 8  # a name with fewer is a number with a short prefix or unit
 MAX_CHARS_PER_TOKEN = 2.2
 
 SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
@@ -45,14 +48,24 @@ def known_secrets(text: str) -> list[tuple[int, int, int]]:
     return found + [(m.start(), 2, m.end()) for m in HEX.finditer(text)]
 
 
+def is_name(string: str, encoding: tiktoken.Encoding) -> bool:
+    """Whether a string is made of numbers and of words that take many characters a token."""
+    if not NAME.fullmatch(string):
+        return False
+    words = LETTERS.findall(string)
+    letters = sum(map(len, words))
+    return letters < MIN_LETTERS or letters > MAX_CHARS_PER_TOKEN * sum(
+        len(encoding.encode_ordinary(f" {w.lower()}")) for w in words)
+
+
 def random_strings(text: str, encoding: tiktoken.Encoding) -> list[tuple[int, int, int]]:
-    """Long strings that take few characters a token, but for digests and identifiers."""
+    """Long strings that take few characters a token, but for digests, UUIDs and names."""
     found = []
     for m in CANDIDATE.finditer(text):
         word = m[0]
-        if IDENTIFIER.fullmatch(word) or len(word) in DIGEST_LENGTHS and DIGEST.fullmatch(word):
+        if UUID.fullmatch(word) or len(word) in DIGEST_LENGTHS and DIGEST.fullmatch(word):
             continue
-        if len(word) <= MAX_CHARS_PER_TOKEN * len(encoding.encode_ordinary(word)):
+        if len(word) <= MAX_CHARS_PER_TOKEN * len(encoding.encode_ordinary(word)) and not is_name(word, encoding):
             found.append((m.start(), 3, m.end()))
     return found
 
