@@ -5,8 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from mercato.llm import (exact_dedup, fingerprints, labelled, line_dedup, mixing, near_dedup, pieces,
-                         quality, secret_scan, sharding, toxicity)
+from mercato.llm import (exact_dedup, fingerprints, importance, labelled, line_dedup, mixing, near_dedup,
+                         pieces, quality, secret_scan, sharding, toxicity, url_filter)
 from mercato.session import materialize
 
 
@@ -106,3 +106,21 @@ def fingerprint_stability(spark: SparkSession, data_dir: str) -> DataFrame:
 def repeated_line_numbers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Lines of every document that repeat, closely or exactly, a line kept elsewhere."""
     return line_dedup.repeated_lines(_table(spark, data_dir, "documents"))
+
+
+#: Rules that judge pages by host and path; the rest is judged by the form of their URLs.
+URL_RULES = [("allow", "org/"), ("block", "example.org/es/"), ("block", "example.org/en/1"),
+             ("allow", "com/fr/"), ("block", "com/de/")]
+
+
+def url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether to take every page, by the rule that fits its URL or else by trees learned from the URLs with a rule."""
+    pages = _table(spark, data_dir, "pages").select("page_id", "url")
+    rule = url_filter.fitting_rule(url_filter.host(F.col("url")), url_filter.path(F.col("url")), URL_RULES)
+    labelled = pages.select("url", (rule.verdict == "block").cast("int").alias("label"))
+    return url_filter.judge_urls(pages, URL_RULES, url_filter.fit(labelled)).drop("url")
+
+
+def importance_sample(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A tenth of the documents, drawn by their likeness to the benchmark texts, and the weights of all."""
+    return importance.importance_ranks(_table(spark, data_dir, "documents"), _table(spark, data_dir, "benchmark"))
