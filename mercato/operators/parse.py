@@ -1,4 +1,4 @@
-"""Typing raw export lines: order CSV by position or by header name, customer JSON by key.
+"""Typing raw export lines: CSV by position or by header name, JSON by key.
 
 Everything here is a column expression (from_csv, to_csv, parse_json and
 variant extraction), so parsing runs inside whole-stage code generation with
@@ -82,10 +82,16 @@ def unquote_csv_field(tok: Column) -> Column:
             .otherwise(tok))
 
 
+def parse_csv_records(data: DataFrame, fields, keep: tuple[str, ...] = ("file_name", "line_no")) -> DataFrame:
+    """CSV data lines as the typed columns of ``fields``, bound by position."""
+    schema = struct_of(fields)
+    parsed = data.select(*keep, parse_csv_line(F.col("line"), decimals_as_text(schema)).alias("_r"))
+    return parsed.select(*keep, *typed_fields("_r", schema))
+
+
 def parse_order_lines(data: DataFrame, keep: tuple[str, ...] = ("file_name", "line_no")) -> DataFrame:
     """Order export data lines as the 45 typed order columns, bound by position."""
-    parsed = data.select(*keep, parse_csv_line(F.col("line"), decimals_as_text(ORDER_LINE_SCHEMA)).alias("_r"))
-    return parsed.select(*keep, *typed_fields("_r", ORDER_LINE_SCHEMA))
+    return parse_csv_records(data, ORDER_FIELDS, keep)
 
 
 # Customer JSON -----------------------------------------------------------------
@@ -107,6 +113,9 @@ def _json_value(v: Column, key: str, typ: T.DataType) -> Column:
     if isinstance(typ, T.DoubleType):
         numeric = kind.isin(*_INTEGRAL, "FLOAT", "DOUBLE") | kind.startswith("DECIMAL")
         return F.when(numeric, F.try_variant_get(v, path, "double"))
+    if isinstance(typ, T.TimestampType):  # text in the form that CSV exports use
+        text = F.when(kind == "STRING", F.try_variant_get(v, path, "string"))
+        return parse_csv_line(text, T.StructType([T.StructField("t", typ)]))["t"]
     raise ValueError(f"unsupported type {typ}")
 
 
@@ -115,17 +124,21 @@ def json_record_text(line: Column) -> Column:
     return F.regexp_replace(line, r",\z", "")
 
 
-def parse_customer_records(data: DataFrame,
-                           keep: tuple[str, ...] = ("file_name", "line_no")) -> DataFrame:
-    """Customer JSON record lines as the 8 typed customer columns, bound by exact key.
+def parse_json_records(data: DataFrame, fields, keep: tuple[str, ...] = ("file_name", "line_no")) -> DataFrame:
+    """JSON record lines as the typed columns of ``fields``, bound by exact key.
 
     A missing key, JSON null or a value of another JSON type gives null; unknown
-    keys are ignored; integers are accepted for the double column.
+    keys are ignored; integers are accepted for double columns.
     """
     v = F.try_parse_json(json_record_text(F.col("line")))
     with_v = data.select(*keep, v.alias("_v"))
-    return with_v.select(*keep, *[_json_value(F.col("_v"), raw, typ).alias(name)
-                                  for raw, name, typ in CUSTOMER_FIELDS])
+    return with_v.select(*keep, *[_json_value(F.col("_v"), raw, typ).alias(name) for raw, name, typ in fields])
+
+
+def parse_customer_records(data: DataFrame,
+                           keep: tuple[str, ...] = ("file_name", "line_no")) -> DataFrame:
+    """Customer JSON record lines as the 8 typed customer columns."""
+    return parse_json_records(data, CUSTOMER_FIELDS, keep)
 
 
 # Binding by header name ---------------------------------------------------------

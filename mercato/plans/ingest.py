@@ -3,12 +3,14 @@
 One run takes a view of the landing folder (its lines), the published ledger
 and the warehouse tables, and loads, in this order:
 
-1. customers: JSON exports routed to customers, records past each file's offset;
-2. orders: CSV exports routed to orders, lines past the offset, typed by position
-   and matched to customers (stored ones plus this run's) on customer_id;
-3. deliveries: CSV exports routed to deliveries, comma-split lines repaired, lines
-   with the wrong field count quarantined, order ids reduced to their number and
-   given their order's least customer attribute set.
+1. customers: records past each file's offset;
+2. orders: lines past the offset, matched to customers (stored ones plus this
+   run's) on customer_id;
+3. deliveries: comma-split lines repaired, lines with the wrong field count
+   quarantined, order ids reduced to their number and given their order's least
+   customer attribute set.
+
+Every entity loads from CSV and from JSON exports (``mercato.operators.entities``).
 
 A file's status is 'no_market' without a standalone number in its name,
 'shrunk' when it holds fewer data rows than its ledger offset, 'unchanged'
@@ -20,25 +22,24 @@ right after a run loads nothing. The landing folder is only read.
 
 from __future__ import annotations
 
+import datetime as dt
 from dataclasses import dataclass, field
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from mercato.functions.time import utc_text
 from mercato.operators.enrich import enrich_deliveries, enrich_orders
+from mercato.operators.entities import FORMATS, parse_entity_lines
 from mercato.operators.landing import data_lines, file_stats
-from mercato.operators.parse import parse_customer_records, parse_order_lines
-from mercato.operators.repair import (
-    parse_repaired_deliveries, quarantine_delivery_lines, repair_delivery_lines,
-)
-from mercato.schemas import CUSTOMER_FIELDS, ENTITIES, names
+from mercato.operators.parse import parse_order_lines
+from mercato.operators.repair import quarantine_delivery_lines
+from mercato.schemas import CUSTOMER_ATTRIBUTES, CUSTOMER_FIELDS, ENTITIES, names
 from mercato.session import materialize
 from mercato.sources.warehouse import Warehouse
 
 ENTITY_TABLE = {"customers": "customer_records", "orders": "order_lines",
                 "deliveries": "delivery_tasks"}
-ENTITY_FORMAT = {"customers": "json", "orders": "csv", "deliveries": "csv"}
 KEEP = ("file_name", "line_no", "market")
 
 
@@ -54,6 +55,12 @@ class IngestResult:
     appended: dict[str, DataFrame] = field(default_factory=dict)
     failures: dict[str, str] = field(default_factory=dict)
 
+    def rows(self, table: str) -> DataFrame:
+        """The rows that this run added to a table; raises with the causes if its load failed."""
+        if table not in self.appended:
+            raise RuntimeError(f"nothing was loaded into {table}: {self.failures or 'not among the loaded entities'}")
+        return self.appended[table]
+
 
 def plan_files(stats: DataFrame, ledger: DataFrame) -> DataFrame:
     """Per data file: entity, market, ledger offset, data rows and status."""
@@ -73,11 +80,6 @@ def _lineage(df: DataFrame) -> DataFrame:
         .withColumnRenamed("line_no", "_source_line")
 
 
-def _loaded_per_file(appended: DataFrame) -> DataFrame:
-    return appended.groupBy(F.col("_source_file").alias("file_name")).agg(
-        F.countDistinct("_source_line").alias("loaded"))
-
-
 def run_ingest(wh: Warehouse, lines: DataFrame, entities=ENTITIES,
                stop_after_tables: bool = False) -> IngestResult:
     """Load the new rows of the landing view into the warehouse; one status row per file."""
@@ -94,9 +96,13 @@ def run_ingest(wh: Warehouse, lines: DataFrame, entities=ENTITIES,
     # them instead of rescanning the landing view.
     new = materialize(new, "ingest-new-lines")
 
-    def of(entity):
-        return new.where((F.col("entity") == entity)
-                         & F.col("file_name").endswith(ENTITY_FORMAT[entity]))
+    new_rows = new.groupBy("file_name", "entity").agg(F.count(F.lit(1)).alias("new_rows")).checkpoint(eager=True)
+    present = {(r.entity, ending) for ending in FORMATS for r in
+               new_rows.where(F.col("file_name").endswith(ending)).select("entity").distinct().collect()}
+
+    def parsed(entity):
+        formats = tuple(ending for ending in FORMATS if (entity, ending) in present)
+        return _lineage(parse_entity_lines(new.where(F.col("entity") == entity), entity, KEEP, formats))
 
     commit = wh.begin()
     appended: dict[str, DataFrame] = {}
@@ -104,40 +110,39 @@ def run_ingest(wh: Warehouse, lines: DataFrame, entities=ENTITIES,
     customers_all = wh.table("customer_records")
     orders_all = wh.table("order_lines")
 
+    idle = {entity for entity in entities if not {(entity, ending) for ending in FORMATS} & present}
+
+    def append(entity, rows):
+        """Store an entity's new rows; without new lines nothing is parsed or joined."""
+        table = ENTITY_TABLE[entity]
+        appended[table] = commit.append(table, wh.no_rows(table) if entity in idle else rows())
+        return appended[table]
+
     if "customers" in entities:
         try:
-            parsed = parse_customer_records(of("customers"), keep=KEEP)
-            rows = _lineage(parsed).select(*names(CUSTOMER_FIELDS), "market", "_source_file",
-                                           "_source_line")
-            appended["customer_records"] = commit.append("customer_records", rows)
-            customers_all = customers_all.unionByName(
-                appended["customer_records"].select(*customers_all.columns))
+            rows = append("customers", lambda: parsed("customers").select(
+                *names(CUSTOMER_FIELDS), "market", "_source_file", "_source_line"))
+            customers_all = customers_all.unionByName(rows.select(*customers_all.columns))
         except Exception as exc:  # later entities depend on customers: skip them this run
             failures["customers"] = f"{type(exc).__name__}: {exc}"
 
     if "orders" in entities and "customers" not in failures:
         try:
-            parsed = _lineage(parse_order_lines(of("orders"), keep=KEEP))
-            enriched = enrich_orders(parsed, customers_all)
-            appended["order_lines"] = commit.append("order_lines", enriched)
-            orders_all = orders_all.unionByName(
-                appended["order_lines"].select(*orders_all.columns))
+            rows = append("orders", lambda: enrich_orders(parsed("orders"), customers_all))
+            orders_all = orders_all.unionByName(rows.select(*orders_all.columns))
         except Exception as exc:
             failures["orders"] = f"{type(exc).__name__}: {exc}"
 
     if "deliveries" in entities and not failures:
         try:
-            lines_d = of("deliveries")
-            bad = quarantine_delivery_lines(lines_d)
+            bad = quarantine_delivery_lines(new.where((F.col("entity") == "deliveries")
+                                                      & F.col("file_name").endswith("csv")))
             appended["delivery_quarantine"] = commit.append(
                 "delivery_quarantine",
                 bad.select("*", F.col("file_name").alias("_source_file"),
                            F.col("line_no").alias("_source_line")))
-            typed = _lineage(parse_repaired_deliveries(repair_delivery_lines(lines_d, keep=KEEP),
-                                                       keep=KEEP))
-            enriched = enrich_deliveries(typed, orders_all, customers_all, clean_ids=False,
-                                         only_referenced_orders=True)
-            appended["delivery_tasks"] = commit.append("delivery_tasks", enriched)
+            append("deliveries", lambda: enrich_deliveries(
+                parsed("deliveries"), orders_all, customers_all, clean_ids=False, only_referenced_orders=True))
         except Exception as exc:
             # Rejected lines are kept only together with the tasks of the same load.
             commit.discard("delivery_quarantine")
@@ -146,30 +151,19 @@ def run_ingest(wh: Warehouse, lines: DataFrame, entities=ENTITIES,
 
     failed = set(failures) | ({"orders", "deliveries"} if "customers" in failures else set()) \
         | ({"deliveries"} if "orders" in failures else set())
-    counts = None
-    for name in ("customer_records", "order_lines", "delivery_tasks"):
-        if name in appended:
-            c = _loaded_per_file(appended[name])
-            counts = c if counts is None else counts.unionByName(c)
-    quarantined = (appended["delivery_quarantine"].groupBy("file_name")
-                   .agg(F.count(F.lit(1)).alias("quarantined"))
-                   if "delivery_quarantine" in appended else None)
-
+    # Every new line is either in its table or set aside.
     status = F.when(F.col("entity").isin(*failed), F.lit("failed")).otherwise(F.col("status"))
-    report = routed.withColumn("status", status)
-    if counts is not None:
-        report = report.join(counts, "file_name", "left")
-    else:
-        report = report.withColumn("loaded", F.lit(None).cast("bigint"))
-    if quarantined is not None:
+    report = routed.withColumn("status", status).join(new_rows.drop("entity"), "file_name", "left")
+    if "delivery_quarantine" in appended:
+        quarantined = appended["delivery_quarantine"].groupBy("file_name").agg(F.count(F.lit(1)).alias("quarantined"))
         report = report.join(quarantined, "file_name", "left")
     else:
-        report = report.withColumn("quarantined", F.lit(None).cast("bigint"))
+        report = report.withColumn("quarantined", F.lit(0))
     loaded_now = F.col("status") == "loaded"
     report = report.select(
         "file_name", "entity", "market", "ledger_offset", "data_rows",
-        F.when(loaded_now, F.coalesce("loaded", F.lit(0))).otherwise(0).cast("bigint")
-        .alias("loaded"),
+        F.when(loaded_now, F.coalesce("new_rows", F.lit(0)) - F.coalesce("quarantined", F.lit(0)))
+        .otherwise(0).cast("bigint").alias("loaded"),
         F.when(loaded_now, F.coalesce("quarantined", F.lit(0))).otherwise(0).cast("bigint")
         .alias("quarantined"),
         "status", "last_written")
@@ -188,6 +182,31 @@ def run_ingest(wh: Warehouse, lines: DataFrame, entities=ENTITIES,
                         appended, failures)
 
 
+def load_by_day(wh: Warehouse, lines: DataFrame) -> list[tuple[int, dt.date]]:
+    """Load the lines as if once at the end of each UTC day on which some were written.
+
+    Returns each day's published ledger version.
+    """
+    day = F.date_from_unix_date(F.floor(F.unix_micros("written_at") / 86_400_000_000).cast("int"))
+    days = [r.day for r in lines.select(day.alias("day")).distinct().orderBy("day").collect()]
+    return [(run_ingest(wh, lines.where(day <= F.lit(d))).version, d) for d in days]
+
+
+def ledger_history(wh: Warehouse, loads: list[tuple[int, dt.date]]) -> DataFrame:
+    """The files that each published ledger version advanced, with their totals before and after.
+
+    ``loads`` gives the versions to look at with their dates. A file's total only
+    counts as advanced when it rose; a version that advanced no file has no rows.
+    """
+    dates = wh.spark.createDataFrame(loads, "version int, load_date date")
+    by_file = Window.partitionBy("file_name").orderBy("version")
+    return (wh.ledgers().join(F.broadcast(dates), "version")
+            .withColumn("rows_before", F.coalesce(F.lag("last_data_processed").over(by_file), F.lit(0)).cast("bigint"))
+            .where(F.col("last_data_processed") > F.col("rows_before"))
+            .select("version", "load_date", "file_name", "rows_before",
+                    F.col("last_data_processed").alias("rows_after"), "last_modified"))
+
+
 def rows_added(wh: Warehouse, since: int) -> DataFrame:
     """(table_name, market, rows_added) for rows appended by commits after ``since``."""
     parts = []
@@ -233,28 +252,33 @@ def upsert_orders(wh: Warehouse, lines: DataFrame) -> DataFrame:
     An order exported again replaces all its earlier lines with the lines of its
     latest export (the file holding its most recently written line, ties to the
     greater file name); new orders are added; lines with a null order_id in the
-    exports are dropped. Merging the same exports twice gives the same table.
+    exports are dropped. Merged lines get their customer's least attribute set.
+    The same commit records the merged files in the ledger, so a later load takes
+    only what is appended to them. Merging the same exports twice gives the same table.
     """
-    exports = data_lines(lines).where(
-        (F.col("entity") == "orders") & F.col("file_name").endswith("csv")
-        & F.col("market").isNotNull())
-    parsed = parse_order_lines(exports, keep=("file_name", "line_no", "market", "written_at")) \
-        .where(F.col("order_id").isNotNull())
+    stats = file_stats(lines).where((F.col("entity") == "orders") & F.col("file_name").endswith("csv")
+                                    & F.col("market").isNotNull()).checkpoint(eager=True)
+    parsed = materialize(parse_order_lines(data_lines(lines, stats), keep=("file_name", "line_no", "market", "written_at"))
+                         .where(F.col("order_id").isNotNull()), "merged-orders")
     latest = parsed.groupBy("order_id").agg(
         F.max_by("file_name", F.struct("written_at", "file_name")).alias("_latest"))
     fresh = (parsed.join(latest, "order_id")
              .where(F.col("file_name") == F.col("_latest")))
+    customers = (wh.table("customer_records").groupBy("customer_id")
+                 .agg(F.min(F.struct(*CUSTOMER_ATTRIBUTES)).alias("a")).select("customer_id", "a.*"))
     current = wh.table("order_lines", lineage=True, stored=True)
     kept = current.join(latest.select("order_id"), "order_id", "left_anti")
-    stored = Warehouse.full_schema("order_lines")
-    fresh_rows = _lineage(fresh).select(*[
-        F.col(f.name) if f.name in fresh.columns or f.name.startswith("_source")
-        else F.lit(None).cast(f.dataType).alias(f.name) for f in stored.fields])
-    merged = kept.select(*stored.fieldNames()).unionByName(fresh_rows)
+    stored = Warehouse.full_schema("order_lines").fieldNames()
+    merged = kept.select(*stored).unionByName(enrich_orders(_lineage(fresh), customers).select(*stored))
+    ledger = wh.ledger()
+    ahead = (stats.join(ledger, "file_name", "left")
+             .where(F.col("last_data_processed").isNull() | (F.col("last_data_processed") <= F.col("data_rows")))
+             .select("file_name", F.col("data_rows").alias("last_data_processed"),
+                     utc_text("last_written").alias("last_modified")))
     commit = wh.begin()
     commit.reset("order_lines")
     commit.append("order_lines", merged)
-    commit.publish(wh.ledger())
+    commit.publish(ledger.join(ahead, "file_name", "left_anti").unionByName(ahead))
     return wh.table("order_lines", version=commit.version)
 
 

@@ -367,21 +367,21 @@ def ingest_customer_files(spark: SparkSession, d: str) -> DataFrame:
     wh = _warehouse(spark, d)
     res = I.run_ingest(wh, _lines(spark, d), entities=("customers",))
     _write_status(spark, wh, res)
-    return res.appended["customer_records"].select(*CUSTOMER_SCHEMA.fieldNames())
+    return res.rows("customer_records").select(*CUSTOMER_SCHEMA.fieldNames())
 
 
 def ingest_order_files(spark: SparkSession, d: str) -> DataFrame:
     wh = _warehouse(spark, d)
     res = I.run_ingest(wh, _lines(spark, d), entities=("customers", "orders"))
     _write_status(spark, wh, res)
-    return res.appended["order_lines"].select(*ENRICHED_ORDER_SCHEMA.fieldNames())
+    return res.rows("order_lines").select(*ENRICHED_ORDER_SCHEMA.fieldNames())
 
 
 def ingest_delivery_files(spark: SparkSession, d: str) -> DataFrame:
     wh = _warehouse(spark, d)
     res = I.run_ingest(wh, _lines(spark, d))
     _write_status(spark, wh, res)
-    return res.appended["delivery_tasks"].select(*ENRICHED_DELIVERY_SCHEMA.fieldNames())
+    return res.rows("delivery_tasks").select(*ENRICHED_DELIVERY_SCHEMA.fieldNames())
 
 
 def run_full_ingest(spark: SparkSession, d: str) -> DataFrame:

@@ -141,3 +141,4 @@ ENRICHED_DELIVERY_SCHEMA = struct_of(DELIVERY_FIELDS, with_market=True, attribut
 
 # Warehouse table name for each entity.
 TABLE_OF_ENTITY = {"customers": "customer_records", "orders": "order_lines", "deliveries": "delivery_tasks"}
+FIELDS_OF_ENTITY = {"customers": CUSTOMER_FIELDS, "orders": ORDER_FIELDS, "deliveries": DELIVERY_FIELDS}

@@ -111,6 +111,10 @@ class Warehouse:
     def full_schema(name: str) -> T.StructType:
         return T.StructType(list(STORED_SCHEMAS[name].fields) + LINEAGE_FIELDS)
 
+    def no_rows(self, name: str) -> DataFrame:
+        """An empty table with all stored columns."""
+        return self.spark.createDataFrame([], self.full_schema(name))
+
     # commit log ---------------------------------------------------------------
     def _published_records(self) -> dict[int, str]:
         """Published commit number -> folder of its record, from one listing of _SUCCESS markers."""
@@ -210,7 +214,7 @@ class Warehouse:
             paths = [f"{self.root}/tables/{name}/attempt={a}" for a in attempts]
             parts.append(self.spark.read.schema(full).parquet(*paths))
         if not parts:
-            return self.spark.createDataFrame([], full).select(*cols)
+            return self.no_rows(name).select(*cols)
         out = parts[0]
         for p in parts[1:]:
             out = out.unionByName(p)
@@ -229,3 +233,13 @@ class Warehouse:
             return self.spark.read.parquet(table_path(self.base_dir, "ingest_ledger")).select(
                 *[F.col(f.name).cast(f.dataType) for f in LEDGER_SCHEMA.fields])
         return self.spark.createDataFrame([], LEDGER_SCHEMA)
+
+    def ledgers(self) -> DataFrame:
+        """Every published ledger version at once, with its number in ``version``."""
+        found = None
+        for v, record in sorted(self._published_records().items()):
+            attempt = record.rstrip("/").rsplit("attempt=", 1)[1]
+            one = self.spark.read.schema(LEDGER_SCHEMA).parquet(f"{self.root}/ledger/attempt={attempt}")
+            one = one.withColumn("version", F.lit(v))
+            found = one if found is None else found.unionByName(one)
+        return found if found is not None else self.spark.createDataFrame([], LEDGER_SCHEMA).withColumn("version", F.lit(0))
