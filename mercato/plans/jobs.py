@@ -15,9 +15,13 @@ from mercato.operators import changes as CH
 from mercato.operators import cleaning as C
 from mercato.operators import enrich as E
 from mercato.operators import landing as L
+from mercato.operators import overlaps as OV
 from mercato.plans import analytics as A
+from mercato.plans import customers as CU
+from mercato.plans import delivery_times as DT
 from mercato.plans import exports as X
 from mercato.plans import ingest as I
+from mercato.plans import products as PR
 from mercato.plans import quality as Q
 from mercato.plans import reports as R
 from mercato.plans import sql as S
@@ -26,6 +30,7 @@ from mercato.schemas import (
     CUSTOMER_SCHEMA, DELIVERY_FIELDS, ENRICHED_DELIVERY_SCHEMA, ENRICHED_ORDER_SCHEMA,
 )
 from mercato.session import new_run_dir
+from mercato.sources import catalog as CT
 from mercato.sources import jdbc as J
 from mercato.sources import tables as T
 from mercato.sources.warehouse import Warehouse
@@ -450,3 +455,25 @@ def ad_hoc_sql(spark: SparkSession, d: str, sql: str = S.AD_HOC_SQL) -> DataFram
 
 def detect_changed_files(spark: SparkSession, d: str) -> DataFrame:
     return CH.detect_changed_files(T.file_snapshots(spark, d))
+
+
+# History, overlaps, products, predictions and the catalog ---------------------------
+
+def customer_history(spark: SparkSession, d: str) -> DataFrame:
+    return CU.customer_history(T.all_landing_lines(spark, d))
+
+
+def overlapping_exports(spark: SparkSession, d: str) -> DataFrame:
+    return OV.overlapping_exports(T.all_landing_lines(spark, d))
+
+
+def products_bought_together(spark: SparkSession, d: str) -> DataFrame:
+    return PR.products_bought_together(_o(spark, d))
+
+
+def predict_delivery_minutes(spark: SparkSession, d: str) -> DataFrame:
+    return DT.predict_delivery_minutes(_o(spark, d), new_run_dir(spark, "delivery-minutes-model"))
+
+
+def manage_warehouse_tables(spark: SparkSession, d: str) -> DataFrame:
+    return CT.recreate_warehouse(spark, "warehouse", _c(spark, d), _o(spark, d), _d(spark, d))

@@ -53,6 +53,11 @@ def landing_lines(spark, base_dir):
     return read_table(spark, base_dir, "landing_lines")
 
 
+def all_landing_lines(spark, base_dir):
+    """The landing lines with those that reached the folder after them."""
+    return read_table(spark, base_dir, "landing_lines").unionByName(read_table(spark, base_dir, "landing_growth"))
+
+
 def ingest_ledger(spark, base_dir):
     return read_table(spark, base_dir, "ingest_ledger")
 

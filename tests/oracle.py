@@ -9,7 +9,7 @@ import os
 import duckdb
 
 TABLES = ["customer_records", "order_lines", "delivery_tasks", "landing_lines",
-          "ingest_ledger", "file_snapshots"]
+          "landing_growth", "ingest_ledger", "file_snapshots"]
 
 
 def duck(data_dir: str):
