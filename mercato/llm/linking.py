@@ -85,17 +85,19 @@ def _near_enough(a: str, b: str, percent: int) -> Column:
     return differ * (100 + percent) <= (size(a) + size(b)) * (100 - percent)
 
 
-def linked_groups(members: DataFrame, sets: DataFrame, percent: int, likely=None) -> DataFrame:
+def linked_groups(members: DataFrame, sets: DataFrame, percent: int, likely=None, alike=None) -> DataFrame:
     """Groups of items linked by similarity: node and component, for linked items only.
 
     ``members`` (bucket, id) puts candidates in common buckets; ``sets`` (id,
     values) holds the distinct values of every item in a bucket. Two items of a
     bucket are linked when their sets are ``similar``. With ``likely``, ``sets``
     also has a small column ``sketch``; pairs for whose two sketches ``likely``
-    is false are not compared in full.
+    is false are not compared in full. With ``alike``, a function of two columns
+    ``values`` that hold something else than sets, it decides instead, and ``sets``
+    also has the size and the parities of each set.
     """
-    sizes = sets.select("id", F.size("values").alias("size"), _parities("values").alias("parities"),
-                        *(["sketch"] if likely else []))
+    facts = ["size", "parities"] if alike else [F.size("values").alias("size"), _parities("values").alias("parities")]
+    sizes = sets.select("id", *facts, *(["sketch"] if likely else []))
     live = materialize(members.select("bucket", "id").distinct().join(sizes, "id"), "bucket-members")
     groups, pivots = None, FIRST_PIVOTS
     while True:
@@ -118,7 +120,8 @@ def linked_groups(members: DataFrame, sets: DataFrame, percent: int, likely=None
                  .select(F.least("id", "leader.id").alias("a"), F.greatest("id", "leader.id").alias("b")).distinct())
         links = (pairs.join(sets.select(F.col("id").alias("a"), F.col("values").alias("a_values")), "a")
                  .join(sets.select(F.col("id").alias("b"), F.col("values").alias("b_values")), "b")
-                 .where(similar(F.col("a_values"), F.col("b_values"), percent)).select("a", "b"))
+                 .where(alike(F.col("a_values"), F.col("b_values")) if alike else
+                        similar(F.col("a_values"), F.col("b_values"), percent)).select("a", "b"))
         if groups is not None:
             links = links.union(groups.where("node != component").select("node", "component"))
         groups = connected_components(links)

@@ -10,7 +10,7 @@ from collections import Counter, defaultdict
 
 import pytest
 
-from mercato.llm import conversations, importance, queries, url_filter
+from mercato.llm import conversations, importance, line_dedup, queries, url_filter
 
 ASCII_LOWER = str.maketrans("ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz")
 
@@ -214,3 +214,41 @@ def test_lists_of_edits_compare_like_text(monkeypatch):
     for a in rng.sample(lists, 80):
         for b in lists:
             assert (a < b) == (str(a) < str(b))
+
+
+# Repeated lines
+
+def line_groups(lines, percent=80):
+    """Groups of lines by comparing all pairs."""
+    sets = [{f"\n{line}\n"[i:i + 5] for i in range(max(1, len(line) - 2))} for line in lines]
+    group = list(range(len(lines)))
+    for i, a in enumerate(sets):
+        for j, b in enumerate(sets[:i]):
+            if group[i] != group[j] and 100 * len(a & b) >= percent * len(a | b):
+                group = [group[j] if g == group[i] else g for g in group]
+    return group
+
+
+def test_repeated_lines_against_all_pairs(spark):
+    rng = random.Random(6)
+    lines = []
+    for i in range(120):
+        line = "".join(rng.choices("abcdefg hijk é日", k=rng.randrange(20, 200))).strip()
+        near = list(line)
+        for _ in range(rng.randrange(1, 4)):
+            near[rng.randrange(len(near))] = "x"
+        lines += [line, "".join(near).strip(), line + rng.choice(["", "!", " and some more"])]
+    lines += ["a", "b", "ab", "abc", "abcd", "abce", "a"]
+    got = line_dedup.repeated_lines(spark.createDataFrame([(i, t) for i, t in enumerate(lines)], "doc_id long, text string"))
+    group = line_groups(lines)
+    first = {g: i for i, g in reversed(list(enumerate(group)))}
+    assert {r.doc_id for r in got.collect() if r.dropped} == {i for i, g in enumerate(group) if first[g] != i}
+
+
+def test_one_changed_character_in_lines_of_fifty(spark):
+    rng = random.Random(7)
+    lines = ["".join(rng.choices("abcdefghij klmnop", k=50)).replace(" ", "q", 1) for _ in range(400)]
+    at = [rng.randrange(50) for _ in lines]
+    rows = [(i, t.strip()) for i, t in enumerate(lines)] + [(1000 + i, f"{t[:k]}z{t[k + 1:]}") for i, (t, k) in enumerate(zip(lines, at))]
+    got = line_dedup.repeated_lines(spark.createDataFrame(rows, "doc_id long, text string"))
+    assert sum(bool(r.dropped) for r in got.collect() if r.doc_id >= 1000) >= 396
