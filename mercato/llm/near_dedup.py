@@ -9,6 +9,7 @@ of their signatures are candidates, and full shingle sets decide.
 from __future__ import annotations
 
 import math
+import re
 from collections.abc import Iterator
 
 import numpy as np
@@ -26,9 +27,11 @@ PERCENT = 85
 ROWS = 5
 ONE_MISS_IN = 120_000  # pairs at the least similarity, for want of a common band
 RANGE_BITS = 20
-BYTES_A_STEP = 1 << 21
+BYTES_A_STEP = 1 << 19  # hashing words takes some 40 times as much memory
 SHINGLES_A_STEP = 4_096
 
+BLANK = re.compile(rb"[\x20\x09-\x0D]")
+
 LONGS = T.ArrayType(T.LongType())
 SIGNATURE_TYPE = T.StructType([T.StructField(n, T.LongType()) for n in ("n_shingles", "h1", "h2")]
                               + [T.StructField(n, LONGS) for n in ("bands", "sketch")])
@@ -68,6 +71,18 @@ def _word_hashes(texts: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
     return _mixed(np.add.reduceat(_mixed(letters) * powers[place], begin)), counts
 
 
+def _parts(data: bytes) -> list[bytes]:
+    """A text cut at blanks into parts of about BYTES_A_STEP; a word is never cut."""
+    cuts, at = [0], BYTES_A_STEP
+    while at < len(data):
+        blank = BLANK.search(data, at)
+        if not blank:
+            break
+        cuts.append(blank.start())
+        at = cuts[-1] + BYTES_A_STEP
+    return [data[a:b] for a, b in zip(cuts, [*cuts[1:], len(data)])]
+
+
 def shingles(texts: list[str]) -> Iterator[np.ndarray]:
     """Distinct hashed shingles of each text: five words each, or all words if there are fewer."""
     at = 0
@@ -77,7 +92,11 @@ def shingles(texts: list[str]) -> Iterator[np.ndarray]:
             some.append(texts[at].encode("utf-8", "replace"))
             size += len(some[-1])
             at += 1
-        words, counts = _word_hashes(some)
+        if len(some) > 1:
+            words, counts = _word_hashes(some)
+        else:
+            words = np.concatenate([_word_hashes([part])[0] for part in _parts(some[0])])
+            counts = np.array([len(words)])
         ends = np.cumsum(counts)
         last = np.repeat(ends, counts)
         padded = np.r_[words, np.zeros(SHINGLE_WORDS, np.uint64)]

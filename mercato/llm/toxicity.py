@@ -31,7 +31,7 @@ MIN_LIFT = 4.0
 NEIGHBOURS = 15
 BLOCK = 64
 PRIOR_WEIGHT = 0.5
-WORDS_REMEMBERED = 500_000
+WORDS_REMEMBERED = 100_000  # by each Python worker, about 15 MB
 ROWS_A_BATCH = 20_000
 
 SCORE_TYPE = ("struct<score:double,"

@@ -10,7 +10,7 @@ from collections import Counter, defaultdict
 
 import pytest
 
-from mercato.llm import conversations, importance, line_dedup, queries, url_filter
+from mercato.llm import conversations, importance, line_dedup, near_dedup, queries, url_filter
 
 ASCII_LOWER = str.maketrans("ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz")
 
@@ -252,3 +252,11 @@ def test_one_changed_character_in_lines_of_fifty(spark):
     rows = [(i, t.strip()) for i, t in enumerate(lines)] + [(1000 + i, f"{t[:k]}z{t[k + 1:]}") for i, (t, k) in enumerate(zip(lines, at))]
     got = line_dedup.repeated_lines(spark.createDataFrame(rows, "doc_id long, text string"))
     assert sum(bool(r.dropped) for r in got.collect() if r.doc_id >= 1000) >= 396
+
+
+def test_long_texts_are_hashed_in_parts(monkeypatch):
+    rng = random.Random(4)
+    texts = [" \n".join(rng.choices(["a", "Bread", "é", "x" * 90], k=300)), "", "one", "y" * 500, " " * 400, "z " * 200]
+    whole = [s.tolist() for s in near_dedup.shingles(texts)]
+    monkeypatch.setattr(near_dedup, "BYTES_A_STEP", 64)
+    assert [s.tolist() for s in near_dedup.shingles(texts)] == whole
