@@ -47,8 +47,7 @@ def mix_sources(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFram
 
 def encode(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Add each text's token ids, and whether they decode to the text."""
-    decoded = pieces.decode_ids(pieces.encode_texts(docs, out="ids"), out="_decoded")
-    return decoded.withColumn("round_trip", F.col("_decoded") == F.col("text")).drop("_decoded")
+    return pieces.encode_checked(docs)
 
 
 STAGES = [("toxicity", drop_toxic), ("exact dedup", drop_copies), ("near dedup", drop_near_copies),

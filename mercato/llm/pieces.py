@@ -17,6 +17,7 @@ import pandas as pd
 import sentencepiece
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 MODEL_FILE = "piece_bpe_32k.model"
 SPACE = "▁"  # stands for a blank in pieces
@@ -228,3 +229,25 @@ def decode_ids(encoded: DataFrame, model_file: str | None = None, ids: str = "id
                 yield pd.Series([codec.decode(r) for r in rows.iloc[at:at + TEXTS_A_STEP]], dtype=object)
 
     return encoded.withColumn(out, decode(F.coalesce(F.col(ids), F.array().cast("array<int>"))))
+
+
+def encode_checked(documents: DataFrame, model_file: str | None = None) -> DataFrame:
+    """Add ``ids``, the ids of each whole text, and ``round_trip``, whether they decode to that text again.
+
+    Both come from one pass, so each task needs one Python worker. Null counts as
+    empty. Columns with these names are replaced.
+    """
+    model = _model(documents, model_file)
+
+    @F.pandas_udf(T.StructType().add("ids", T.ArrayType(T.IntegerType())).add("round_trip", T.BooleanType()))
+    def encode(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
+        codec = PieceCodec(model.value)
+        for batch in batches:
+            for at in range(0, len(batch), TEXTS_A_STEP):
+                texts = batch.iloc[at:at + TEXTS_A_STEP].tolist()
+                ids = codec.encode(texts)
+                yield pd.DataFrame({"ids": ids, "round_trip": [codec.decode(i) == t for i, t in zip(ids, texts)]})
+
+    kept = [c for c in documents.columns if c not in ("ids", "round_trip")]
+    encoded = documents.select(*kept, encode(F.coalesce(F.col("text"), F.lit(""))).alias("_encoded"))
+    return encoded.select(*kept, "_encoded.ids", "_encoded.round_trip")
