@@ -5,8 +5,8 @@ computes every report's groups together (Spark expands each row once per
 set before the partial, map-side aggregation, so a single shuffle carries
 all reports of that table). Each aggregate, one row per group, is
 checkpointed to the shared checkpoint folder, and the reports are cut out
-of it. A report whose plan cannot be built is recorded as failed and
-adds no rows; the others still run.
+of it. A report that lacks a column or whose plan cannot be built is recorded
+as failed and adds no rows; the others still run, also those on its table.
 """
 
 from __future__ import annotations
@@ -15,8 +15,10 @@ from dataclasses import dataclass, field
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from mercato.plans import reports as R
+from mercato.schemas import CUSTOMER_SCHEMA, DELIVERY_SCHEMA, ORDER_SCHEMA
 from mercato.session import shared_work_dir
 
 REPORT_NAMES = [
@@ -28,6 +30,35 @@ REPORT_NAMES = [
 ]
 
 
+#: The columns that each report reads.
+READS = {
+    "outstanding_by_market": ["market", "outstanding_amount"],
+    "blocked_customers": ["is_blocked"],
+    "top_platform": ["last_used_platform"],
+    "customers_by_market": ["market"],
+    "loyalty_distribution": ["loyalty_points"],
+    "orders_by_customer": ["customer_id"],
+    "earnings_by_merchant": ["merchant_id", "merchant_earning"],
+    "avg_delivery_time": ["order_time", "delivery_time"],
+    "revenue_by_category": ["category_name", "total_price"],
+    "merchant_earnings_ranked": ["merchant_id", "merchant_earning"],
+    "orders_by_status": ["order_status"],
+    "sales_by_payment_method": ["payment_method", "total_price"],
+    "tasks_by_agent": ["agent_id"],
+    "earnings_by_agent": ["agent_id", "earning"],
+    "avg_rating_by_agent": ["agent_id", "rating"],
+    "distance_by_agent": ["agent_id", "distance_m"],
+    "avg_distance_by_task_type": ["task_type", "distance_m"],
+    "agent_rating_ranked": ["agent_name", "rating"],
+}
+
+ON_CUSTOMERS = {"outstanding_by_market", "blocked_customers", "top_platform", "customers_by_market", "loyalty_distribution"}
+ON_DELIVERIES = {"tasks_by_agent", "earnings_by_agent", "avg_rating_by_agent", "distance_by_agent",
+                 "avg_distance_by_task_type", "agent_rating_ranked"}
+TABLE_OF_REPORT = {name: "customers" if name in ON_CUSTOMERS else "deliveries" if name in ON_DELIVERIES else "orders"
+                   for name in REPORT_NAMES}
+
+
 @dataclass
 class SuiteResult:
     rows: DataFrame
@@ -51,6 +82,13 @@ def _rows(name: str, df: DataFrame, key: Column | None, value: Column) -> DataFr
                      value.cast("double").alias("value"))
 
 
+def _filled(table: DataFrame, schema: T.StructType, missing: set[str]) -> DataFrame:
+    """The table with nulls for declared columns that it lacks, whose names are added to ``missing``."""
+    lacking = [f for f in schema.fields if f.name not in table.columns]
+    missing.update(f.name for f in lacking)
+    return table.select("*", *(F.lit(None).cast(f.dataType).alias(f.name) for f in lacking))
+
+
 def report_suite(customers: DataFrame, orders: DataFrame, deliveries: DataFrame) -> SuiteResult:
     """Long table of every report's rows, tagged with the report's name.
 
@@ -58,6 +96,10 @@ def report_suite(customers: DataFrame, orders: DataFrame, deliveries: DataFrame)
     """
     shared_work_dir(customers.sparkSession)
     branches: dict[str, callable] = {}
+    lacks: dict[str, set[str]] = {"customers": set(), "orders": set(), "deliveries": set()}
+    customers = _filled(customers, CUSTOMER_SCHEMA, lacks["customers"])
+    orders = _filled(orders, ORDER_SCHEMA, lacks["orders"])
+    deliveries = _filled(deliveries, DELIVERY_SCHEMA, lacks["deliveries"])
 
     # customer_records: one scan for five reports.
     def cust():
@@ -164,6 +206,10 @@ def report_suite(customers: DataFrame, orders: DataFrame, deliveries: DataFrame)
 
     parts, failures = [], {}
     for name in REPORT_NAMES:
+        absent = [column for column in READS[name] if column in lacks[TABLE_OF_REPORT[name]]]
+        if absent:
+            failures[name] = f"missing columns: {', '.join(absent)}"
+            continue
         try:
             part = branches[name]()
             part.schema  # resolve the plan now so a broken report fails here, alone

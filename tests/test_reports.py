@@ -58,10 +58,21 @@ def test_suite_failing_report_is_isolated(spark, sf001):
     broken = tables.delivery_tasks(spark, sf001).drop("agent_name")
     res = report_suite(tables.customer_records(spark, sf001), tables.order_lines(spark, sf001),
                        broken)
-    assert set(res.failures) >= {"agent_rating_ranked"}
+    assert set(res.failures) == {"agent_rating_ranked"}
     assert res.rows.where("report = 'revenue_by_category'").count() > 0
 
 
+def test_missing_columns_fail_only_the_reports_that_read_them(spark, sf0001):
+    customers, orders, deliveries = (f(spark, sf0001) for f in (
+        tables.customer_records, tables.order_lines, tables.delivery_tasks))
+    whole = report_suite(customers, orders, deliveries).rows.collect()
+    res = report_suite(customers.drop("is_blocked"), orders.drop("total_price"), deliveries)
+    failed = {"blocked_customers", "revenue_by_category", "sales_by_payment_method"}
+    assert set(res.failures) == failed
+    by_text = lambda rows: sorted(map(str, rows))
+    assert by_text(res.rows.collect()) == by_text(r for r in whole if r.report not in failed)
+
+
 def test_small_edge_cases(spark):
     # made-up durations, customers and ratings for the edge cases
     rows = [("a", 80), ("a", 179), ("a", -80), ("a", None)]
