@@ -81,16 +81,20 @@ def _lineage(df: DataFrame) -> DataFrame:
 
 
 def run_ingest(wh: Warehouse, lines: DataFrame, entities=ENTITIES,
-               stop_after_tables: bool = False) -> IngestResult:
-    """Load the new rows of the landing view into the warehouse; one status row per file."""
+               stop_after_tables: bool = False, stats: DataFrame | None = None) -> IngestResult:
+    """Load the new rows of the landing view into the warehouse; one status row per file.
+
+    ``stats`` gives the facts of the whole files (as ``file_stats``) where ``lines`` holds
+    only lines at their ends; files without facts are left alone.
+    """
     ledger = wh.ledger()
     # Per-file facts are one row per file: checkpointed so every use sees one computation.
-    files = plan_files(file_stats(lines), ledger).checkpoint(eager=True)
-    stats = files.select("file_name", "entity", "file_format", "market", "closing_no")
+    files = plan_files(stats if stats is not None else file_stats(lines), ledger).checkpoint(eager=True)
+    facts = files.select("file_name", "entity", "file_format", "market", "closing_no")
     routed = files.where(F.col("entity").isin(*entities))
     to_load = routed.where(F.col("status") == "loaded").select(
         "file_name", F.greatest(F.col("ledger_offset"), F.lit(0)).alias("_off"))
-    new = (data_lines(lines, stats).join(to_load, "file_name")
+    new = (data_lines(lines, facts).join(to_load, "file_name")
            .where(F.col("position") >= F.col("_off")).drop("_off"))
     # The batch's new lines are staged once; each entity then reads only its share of
     # them instead of rescanning the landing view.

@@ -1,3 +1,4 @@
+import datetime as dt
 import os
 import shutil
 
@@ -7,7 +8,7 @@ from pyspark.sql import functions as F
 from mercato.plans import exports as X
 from mercato.plans import ingest as I
 from mercato.sources import tables
-from mercato.sources.tables import LEDGER_SCHEMA
+from mercato.sources.tables import LANDING_SCHEMA, LEDGER_SCHEMA
 from mercato.sources.warehouse import Warehouse
 from mercato.streaming import continuous as CI
 from mercato.streaming import revenue as SR
@@ -86,6 +87,40 @@ def test_continuous_ingest_survives_restart(spark, scratch, sf001):
     assert normalise(got.collect()) == _expected_summary(sf001)
 
 
+def test_later_batches_do_not_read_history(spark, scratch, sf001, monkeypatch):
+    paths = _stage_chunks(spark, sf001, os.path.join(scratch, "staged"), 3)
+    wh = Warehouse(spark, os.path.join(scratch, "wh"), base_dir=sf001)
+
+    def history(*args):
+        raise AssertionError("stored lines were read again")
+
+    monkeypatch.setattr(CI, "_seen_lines", history)
+    for path in paths:
+        CI.load_arrived_lines(wh, spark.read.parquet(path))
+    assert normalise(CI.continuous_ingest_summary(wh, since=0).collect()) == _expected_summary(sf001)
+
+
+def test_reset_files_load_again_from_their_first_line(spark, scratch):
+    name, at = "Market 1 Customers 01.json", dt.datetime(2024, 7, 1)
+    record = lambda i: f'{{"Customer ID": "c{i}"}},'
+    texts = ["[", record(1), record(2), record(3), "]"]
+    lines = [(name, i, text, at) for i, text in enumerate(texts)]
+    wh = Warehouse(spark, os.path.join(scratch, "wh"))
+    feed = os.path.join(scratch, "feed")
+
+    def load(rows):
+        spark.createDataFrame(rows, LANDING_SCHEMA).coalesce(1).write.mode("append").parquet(feed)
+        CI.run_continuous_ingest(wh, CI.landing_stream(spark, feed), os.path.join(scratch, "ckpt"))
+        return sorted(r.customer_id for r in wh.table("customer_records").collect())
+
+    assert load(lines[:2]) == ["c1"]
+    assert load(lines[3:4]) == ["c1"]  # line 2 is missing, so line 3 waits
+    assert load(lines[2:3]) == ["c1", "c2", "c3"]
+    I.reset_entity(wh, "customers")
+    assert load(lines[4:]) == ["c1", "c2", "c3"]
+    assert [r.last_data_processed for r in wh.ledger().collect()] == [3]
+
+
 def _batch_revenue(spark, d, ledger):
     lines = tables.landing_lines(spark, d)
     rows = SR.order_lines_past_offset(lines, ledger)
