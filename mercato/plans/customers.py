@@ -1,4 +1,4 @@
-"""History of customer records as exports send them again."""
+"""Customers over time: the history of their records, and scores of how they order."""
 
 from __future__ import annotations
 
@@ -7,9 +7,11 @@ from pyspark.sql import functions as F
 
 from mercato.functions.text import entity_of_name, is_data_file_name, standalone_number
 from mercato.operators.entities import parse_entity_lines
+from mercato.operators.ranking import score_of, score_starts
 from mercato.plans.exports import order_field_sql
 from mercato.plans.ingest import _customer_columns_sql
 from mercato.schemas import CUSTOMER_FIELDS, names
+from mercato.session import materialize
 
 
 def customer_history(lines: DataFrame) -> DataFrame:
@@ -75,3 +77,38 @@ SELECT market, customer_id, last_used_platform, is_blocked, created_at, language
        lead(written_at) OVER (PARTITION BY market, customer_id ORDER BY written_at) AS valid_to
 FROM compared WHERE n = 1 OR record IS DISTINCT FROM before
 """
+
+
+def customer_value_scores(order_lines: DataFrame) -> DataFrame:
+    """Scores from 1 to 5 for how recently, how often and for how much each customer orders.
+
+    A score tells in which fifth of all customers the value lies: 1 + floor(5 * share of
+    customers with a strictly lower value). Equal values get equal scores. Amounts compare
+    as exact sums in cents; customers without any amount are lowest. Customers without an
+    id or any order time are left out.
+    """
+    customers = materialize(
+        order_lines.where("customer_id is not null").groupBy("customer_id")
+        .agg(F.max("order_time").alias("last_order_time"), F.countDistinct("order_id").alias("orders"),
+             F.sum("total_price").alias("total_spent"),
+             F.sum(F.col("total_price").cast("decimal(38,12)")).cast("decimal(38,2)").alias("_amount"))
+        .where("last_order_time is not null").withColumn("_time", F.unix_micros("last_order_time")), "customer-values")
+    n = customers.count()
+    scores = [score_of(value, score_starts(customers, value, n)).alias(name) for name, value in
+              (("recency_score", "_time"), ("frequency_score", "orders"), ("spend_score", "_amount"))]
+    return customers.select("customer_id", "last_order_time", "orders", "total_spent", *scores)
+
+
+CUSTOMER_VALUE_SCORES_SQL = """
+WITH customers AS (
+  SELECT customer_id, max(order_time) AS last_order_time, count(DISTINCT order_id) AS orders,
+         sum(total_price) AS total_spent, round(sum(CAST(total_price AS DECIMAL(38,12))), 2) AS amount
+  FROM order_lines WHERE customer_id IS NOT NULL GROUP BY customer_id HAVING max(order_time) IS NOT NULL),
+lower AS (
+  SELECT *, count(*) OVER () AS n, rank() OVER (ORDER BY last_order_time) - 1 AS w_time,
+         rank() OVER (ORDER BY orders) - 1 AS w_orders, rank() OVER (ORDER BY amount NULLS FIRST) - 1 AS w_amount
+  FROM customers)
+SELECT customer_id, last_order_time, orders, total_spent, CAST(1 + 5 * w_time // n AS INTEGER) AS recency_score,
+       CAST(1 + 5 * w_orders // n AS INTEGER) AS frequency_score, CAST(1 + 5 * w_amount // n AS INTEGER) AS spend_score
+FROM lower
+"""

@@ -21,6 +21,7 @@ from mercato.plans import customers as CU
 from mercato.plans import delivery_times as DT
 from mercato.plans import exports as X
 from mercato.plans import ingest as I
+from mercato.plans import operations as OP
 from mercato.plans import products as PR
 from mercato.plans import quality as Q
 from mercato.plans import reports as R
@@ -477,3 +478,17 @@ def predict_delivery_minutes(spark: SparkSession, d: str) -> DataFrame:
 
 def manage_warehouse_tables(spark: SparkSession, d: str) -> DataFrame:
     return CT.recreate_warehouse(spark, "warehouse", _c(spark, d), _o(spark, d), _d(spark, d))
+
+
+# Customer value and daily operations -------------------------------------------------
+
+def customer_value_scores(spark: SparkSession, d: str) -> DataFrame:
+    return CU.customer_value_scores(_o(spark, d))
+
+
+def peak_open_orders(spark: SparkSession, d: str) -> DataFrame:
+    return OP.peak_open_orders(_o(spark, d))
+
+
+def order_delivery_reconciliation(spark: SparkSession, d: str) -> DataFrame:
+    return OP.order_delivery_reconciliation(_o(spark, d), _d(spark, d))
