@@ -1,8 +1,10 @@
 """Toxicity scores from the nearest labelled examples.
 
 Terms are words and word beginnings that occur far more often in toxic than in clean
-examples (by log-likelihood ratio and by rate). Examples and documents become TF-IDF vectors
-over those terms. The nearest examples by cosine are found exactly with an
+examples (by log-likelihood ratio and by rate). All words of a text together are one
+further term, so that a single such word weighs less in a long text than in a short one,
+and texts without any are near each other. Examples and documents become TF-IDF vectors
+over these terms. The nearest examples by cosine are found exactly with an
 inverted index in blocks: the largest weight of each term per block bounds the
 cosine of every example in it, so blocks that cannot hold a nearer example are
 never opened. Votes weighted by closeness give the score, and the nearest
@@ -49,7 +51,8 @@ class NearestExamples:
 
     ``postings[t]`` holds (example numbers, weights) of term ``t`` in example
     order; ``starts[t]`` its first posting in each block; ``bounds[t]`` its
-    largest weight in each block.
+    largest weight in each block. The last entry of ``idf`` stands for all words
+    of a text together.
     """
 
     terms: dict[str, int]
@@ -77,10 +80,12 @@ class NearestExamples:
             self.starts[t] = np.searchsorted(numbers[at], np.arange(blocks + 1) * BLOCK)
             np.maximum.at(self.bounds[t], numbers[at] // BLOCK, weights[at])
 
-    def vector(self, counts: Counter) -> tuple[np.ndarray, np.ndarray]:
-        """Unit TF-IDF vector of term counts: ascending term numbers and weights."""
-        terms = np.array(sorted(counts), np.int64)
-        weights = np.array([1 + math.log(counts[t]) for t in terms.tolist()]) * self.idf[terms]
+    def vector(self, counts: Counter, words: int) -> tuple[np.ndarray, np.ndarray]:
+        """Unit TF-IDF vector of term counts in a text of so many words: ascending term numbers and weights."""
+        found = sorted(counts)
+        weights = [1 + math.log(counts[t]) for t in found]
+        terms = np.array([*found, len(self.idf) - 1], np.int64)
+        weights = np.array([*weights, math.sqrt(words)]) * self.idf[terms]
         return terms, weights / max(np.linalg.norm(weights), 1e-12)
 
     def nearest(self, terms: np.ndarray, weights: np.ndarray) -> list[tuple[float, int]]:
@@ -108,12 +113,13 @@ class NearestExamples:
 
 
 def _counter(terms: dict[str, int]):
-    """Function that counts the known terms of a text, remembering words it has met."""
+    """Function that counts the known terms and all words of a text, remembering words it has met."""
     met: dict[str, tuple[int, ...]] = {}
 
-    def count(text: str) -> Counter:
+    def count(text: str) -> tuple[Counter, int]:
         out: Counter = Counter()
-        for word in WORD.findall(text.lower()):
+        words = WORD.findall(text.lower())
+        for word in words:
             known = met.get(word)
             if known is None:
                 if len(met) >= WORDS_REMEMBERED:
@@ -121,7 +127,7 @@ def _counter(terms: dict[str, int]):
                 known = met[word] = tuple(terms[t] for t in terms_of(word) if t in terms)
             if known:
                 out.update(known)
-        return out
+        return out, len(words)
 
     return count
 
@@ -168,30 +174,31 @@ def fit(examples: DataFrame) -> NearestExamples:
                         & (F.col("toxic") * clean >= MIN_LIFT * F.col("clean") * toxic))
                  .orderBy(F.desc("association"), "term").limit(MAX_TERMS).collect())
     total = toxic + clean
-    idf = np.array([1 + math.log((1 + total) / (1 + r["toxic"] + r["clean"])) for r in terms])
+    idf = np.array([*(1 + math.log((1 + total) / (1 + r["toxic"] + r["clean"])) for r in terms), 1.0])
     known = {r["term"]: i for i, r in enumerate(terms)}
 
-    @F.pandas_udf("array<int>")
-    def found(texts: Iterator[pd.Series]) -> Iterator[pd.Series]:
+    @F.pandas_udf("struct<terms:array<int>,words:bigint>")
+    def found(texts: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
         count = _counter(known)
         for batch in texts:
-            yield pd.Series([sorted(count(t).elements()) for t in batch], dtype=object)
+            counted = [count(t) for t in batch]
+            yield pd.DataFrame({"terms": [sorted(c.elements()) for c, _ in counted], "words": [n for _, n in counted]})
 
     rows = []
     if known:
-        rows = (examples.select("doc_id", "label", found("text").alias("terms"))
-                .where(F.size("terms") > 0).collect())
+        rows = (examples.select("doc_id", "label", found("text").alias("found")).select("doc_id", "label", "found.*")
+                .where("words > 0").collect())
     rows.sort(key=lambda r: (sorted(set(r["terms"])), r["doc_id"]))  # like examples share blocks
     model = NearestExamples(known, idf, np.array([r["doc_id"] for r in rows], np.int64),
                             np.array([r["label"] for r in rows], np.int64), toxic / max(total, 1))
-    model.index([model.vector(Counter(r["terms"])) for r in rows])
+    model.index([model.vector(Counter(r["terms"]), r["words"]) for r in rows])
     return model
 
 
 def score_toxicity(documents: DataFrame, model: NearestExamples, out: str = "toxicity") -> DataFrame:
     """Add a struct column ``out``: score (0 to 1) and evidence, the three nearest examples.
 
-    Whole texts are read. A null or empty text, or one without any known term,
+    Whole texts are read. A null or empty text, or one without any word,
     has no neighbours and scores the base rate. Other columns stay as they are;
     one named like ``out`` is replaced.
     """
@@ -203,10 +210,11 @@ def score_toxicity(documents: DataFrame, model: NearestExamples, out: str = "tox
             seen: dict = {}
             scores, evidence = [], []
             for text in batch:
-                counts = count(text or "")
-                key = tuple(sorted(counts.items()))
+                counts, words = count(text or "")
+                # Without a known term, the number of words does not change the vector's direction.
+                key = tuple(sorted(counts.items())), words if counts else min(words, 1)
                 if key not in seen:
-                    near = model.nearest(*model.vector(counts)) if counts and len(model.ids) else []
+                    near = model.nearest(*model.vector(counts, words)) if words and len(model.ids) else []
                     seen[key] = model.score(near), [
                         {"doc_id": int(model.ids[i]), "similarity": s, "label": int(model.labels[i])}
                         for s, i in near[:3]]
