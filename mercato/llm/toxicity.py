@@ -119,14 +119,14 @@ def _counter(terms: dict[str, int]):
     def count(text: str) -> tuple[Counter, int]:
         out: Counter = Counter()
         words = WORD.findall(text.lower())
-        for word in words:
+        for word, n in Counter(words).items():
             known = met.get(word)
             if known is None:
                 if len(met) >= WORDS_REMEMBERED:
                     met.clear()
                 known = met[word] = tuple(terms[t] for t in terms_of(word) if t in terms)
-            if known:
-                out.update(known)
+            for term in known:
+                out[term] += n
         return out, len(words)
 
     return count
