@@ -99,11 +99,14 @@ def enrich_deliveries_plain(deliveries: DataFrame, enriched_orders: DataFrame) -
 
 
 def enriched_order_preview(orders: DataFrame, customers: DataFrame, n: int = 100) -> DataFrame:
-    """First n enriched rows of (order_id, customer_id, last_used_platform), ascending, nulls first."""
-    rows = enrich_orders(orders.select("order_id", "customer_id"), customers) \
-        .select("order_id", "customer_id", "last_used_platform")
-    return rows.orderBy(F.col("order_id").asc_nulls_first(), F.col("customer_id").asc_nulls_first(),
-                        F.col("last_used_platform").asc_nulls_first()).limit(n)
+    """First n enriched rows of (order_id, customer_id, last_used_platform), ascending, nulls first.
+
+    Every line has at least one enriched row, so only the first n lines are joined.
+    """
+    by_ids = [F.col("order_id").asc_nulls_first(), F.col("customer_id").asc_nulls_first()]
+    first = orders.select("order_id", "customer_id").orderBy(*by_ids).limit(n)
+    rows = enrich_orders(first, customers).select("order_id", "customer_id", "last_used_platform")
+    return rows.orderBy(*by_ids, F.col("last_used_platform").asc_nulls_first()).limit(n)
 
 
 _ORDER_COLS = """order_id, order_status, category_name, sku, customization_group, customization_option,

@@ -74,6 +74,19 @@ def data_lines(lines: DataFrame, stats: DataFrame | None = None) -> DataFrame:
                     "written_at", "entity", "file_format", "market"))
 
 
+def csv_data_lines(lines: DataFrame, entity: str) -> DataFrame:
+    """Data lines of one entity's CSV exports, with the columns of ``data_lines``, in a single scan.
+
+    A CSV file has no closing line, so nothing need be known of the whole file.
+    """
+    exports = (is_data_file_name("file_name") & F.col("file_name").endswith("csv")
+               & (entity_of_name("file_name") == entity))
+    return (lines.where((F.col("line_no") > 0) & exports)
+            .select("file_name", "line_no", (F.col("line_no") - 1).alias("position"), "line", "written_at",
+                    entity_of_name("file_name").alias("entity"), extension_of_name("file_name").alias("file_format"),
+                    standalone_number("file_name").alias("market")))
+
+
 def ledger_offsets(stats: DataFrame, ledger: DataFrame) -> DataFrame:
     """file_name -> offset: the ledger's last_data_processed (exact name), else 0; never negative."""
     led = ledger.select("file_name", F.col("last_data_processed").alias("_led"))
@@ -93,9 +106,8 @@ def rows_after_ledger_offset(lines: DataFrame, ledger: DataFrame) -> DataFrame:
 
 def normalize_export_headers(lines: DataFrame) -> DataFrame:
     """Header fields of every CSV export with their stored column names."""
-    csv_names = (lines.select("file_name").distinct()
-                 .where(is_data_file_name("file_name") & F.col("file_name").endswith("csv")))
-    headers = lines.where(F.col("line_no") == 0).join(csv_names, "file_name", "left_semi")
+    headers = lines.where((F.col("line_no") == 0) & is_data_file_name("file_name")
+                          & F.col("file_name").endswith("csv"))
     fields = headers.select("file_name",
                             F.posexplode(F.split("line", ",", -1)).alias("position", "raw_name"))
     return fields.select("file_name", F.col("position").cast("int"), "raw_name",

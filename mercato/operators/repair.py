@@ -84,11 +84,6 @@ def parse_repaired_deliveries(repaired: DataFrame,
     return typed.select(*keep, *typed_fields("_r", DELIVERY_LINE_SCHEMA)).withColumn("order_id", first_digit_run("order_id"))
 
 
-def delivery_export_lines(data_lines: DataFrame) -> DataFrame:
-    """Whole-file data lines of the delivery exports (ledger ignored)."""
-    return data_lines.where((F.col("entity") == "deliveries") & F.col("file_name").endswith("csv"))
-
-
 _PIECES = "string_split(line, ',')"
 
 REPAIR_DELIVERY_EXPORTS_SQL = f"""

@@ -11,9 +11,7 @@ from mercato.operators.parse import (
     ORDER_LINE_SCHEMA, csv_tokens, parse_csv_line, parse_customer_records, parse_order_lines,
     parse_order_lines_by_header, unquote_csv_field,
 )
-from mercato.operators.repair import (
-    delivery_export_lines, quarantine_delivery_lines, repair_delivery_lines,
-)
+from mercato.operators.repair import quarantine_delivery_lines, repair_delivery_lines
 
 _LATE_MICROS = 48 * 3600 * 1_000_000
 _STRING, _DOUBLE = T.StringType(), T.DoubleType()
@@ -21,8 +19,7 @@ _STRING, _DOUBLE = T.StringType(), T.DoubleType()
 
 def order_export_lines(lines: DataFrame) -> DataFrame:
     """Data lines of the order exports (CSV files routed to orders)."""
-    data = L.data_lines(lines)
-    return data.where((F.col("entity") == "orders") & F.col("file_name").endswith("csv"))
+    return L.csv_data_lines(lines, "orders")
 
 
 def customer_export_lines(lines: DataFrame) -> DataFrame:
@@ -43,12 +40,12 @@ def parse_customer_exports(lines: DataFrame) -> DataFrame:
 
 def repair_delivery_exports(lines: DataFrame) -> DataFrame:
     """Delivery export lines rewritten as well-formed 30-field rows."""
-    return repair_delivery_lines(delivery_export_lines(L.data_lines(lines)))
+    return repair_delivery_lines(L.csv_data_lines(lines, "deliveries"))
 
 
 def quarantine_bad_delivery_lines(lines: DataFrame) -> DataFrame:
     """Delivery export lines that can be neither repaired nor parsed."""
-    return quarantine_delivery_lines(delivery_export_lines(L.data_lines(lines)))
+    return quarantine_delivery_lines(L.csv_data_lines(lines, "deliveries"))
 
 
 def load_with_header_binding(lines: DataFrame) -> DataFrame:

@@ -16,6 +16,7 @@ from pyspark.sql import types as T
 
 from mercato.functions.text import extension_of_name, standalone_number
 from mercato.operators.cleaning import normalize_columns
+from mercato.operators.parse import NUMBER, decimals_as_text
 from mercato.sources.landing_files import decoded_file_name
 
 
@@ -35,12 +36,15 @@ def read_json_inferred(spark: SparkSession, paths: list[str]) -> DataFrame:
 
 def read_csv_typed(spark: SparkSession, paths: list[str], raw_schema: T.StructType,
                    timestamp_format: str = "yyyy-MM-dd HH:mm:ss") -> DataFrame:
-    """Headed CSV bound by position to a declared schema."""
-    reader = (spark.read.schema(raw_schema).option("header", "true").option("mode", "PERMISSIVE")
+    """Headed CSV bound by position to a declared schema; text that is not a decimal number becomes null."""
+    reader = (spark.read.schema(decimals_as_text(raw_schema)).option("header", "true").option("mode", "PERMISSIVE")
               .option("escape", '"').option("timestampFormat", timestamp_format)
               .option("ignoreLeadingWhiteSpace", "false").option("ignoreTrailingWhiteSpace", "false")
               .option("enforceSchema", "true"))
-    return _with_name(reader.csv(paths))
+    rows = _with_name(reader.csv(paths))
+    decimals = [f.name for f in raw_schema.fields if isinstance(f.dataType, T.DoubleType)]
+    text = {name: F.col(f"`{name}`") for name in decimals}
+    return rows.withColumns({name: F.when(c.rlike(NUMBER), c.try_cast("double")) for name, c in text.items()})
 
 
 def read_csv_inferred(spark: SparkSession, paths: list[str]) -> DataFrame:
@@ -67,7 +71,8 @@ def read_by_format(spark: SparkSession, paths: list[str], fields) -> DataFrame:
         parts.append(read_json_typed(spark, json, schema))
     if not parts:
         stored = T.StructType([T.StructField(n, t, True) for _, n, t in fields])
-        return spark.createDataFrame([], stored.add("market", T.IntegerType()))
+        return spark.createDataFrame([], stored.add("file_name", T.StringType()).add("market", T.IntegerType())
+                                     .add("file_format", T.StringType()))
     out = parts[0]
     for p in parts[1:]:
         out = out.unionByName(p)

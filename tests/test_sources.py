@@ -163,3 +163,24 @@ def test_plain_delivery_join_repeats_tasks(spark):
     tasks = spark.createDataFrame([("t", "ORD-7-1")], "task_id string, order_id string")
     assert enrich_deliveries(tasks, orders, customers).count() == 1
     assert enrich_deliveries_plain(tasks, enrich_orders(orders, customers)).count() == 3
+
+
+def test_typed_csv_takes_only_decimal_numbers(spark, scratch):
+    from pyspark.sql import types as T
+
+    from mercato.schemas import ORDER_FIELDS
+    from mercato.sources.files import read_by_format, read_csv_typed
+    path = os.path.join(scratch, "Market 1 Orders.csv")
+    with open(path, "w") as f:
+        f.write("Order ID,Distance (in km)\na,12d\nb,1.5\nc,NaN\nd,\n")
+    schema = T.StructType().add("Order ID", "string").add("Distance (in km)", "double")
+    assert [r[1] for r in read_csv_typed(spark, [path], schema).orderBy("`Order ID`").collect()] == [None, 1.5, None, None]
+    assert read_by_format(spark, ["notes.txt"], ORDER_FIELDS).columns == read_by_format(spark, [path], ORDER_FIELDS).columns
+
+
+def test_csv_export_queries_scan_their_lines_once(spark, sf0001):
+    from mercato.plans import jobs
+    for job in (jobs.parse_order_exports, jobs.late_order_lines, jobs.repair_delivery_exports,
+                jobs.quarantine_bad_delivery_lines, jobs.normalize_export_headers):
+        plan = job(spark, sf0001)._jdf.queryExecution().optimizedPlan().toString()
+        assert plan.count("Relation [") == 1 and "Join" not in plan, job.__name__
