@@ -20,7 +20,7 @@ from pyspark.sql import types as T
 
 from mercato.llm.linking import linked_groups
 from mercato.llm.tables import rows_with_ids
-from mercato.session import materialize
+from mercato.session import materialize, small_batches
 
 SHINGLE_WORDS = 5
 PERCENT = 85
@@ -182,7 +182,9 @@ def near_duplicates(documents: DataFrame, percent: int = PERCENT) -> DataFrame:
     the search as one, so copies are never paired with each other.
     """
     text = F.coalesce("text", F.lit("")).alias("text")
-    signed = materialize(documents.select("doc_id", _signature(text, band_count(percent)).alias("s")).select("doc_id", "s.*"), "signatures")
+    with small_batches(documents.sparkSession):
+        signed = materialize(documents.select("doc_id", _signature(text, band_count(percent)).alias("s"))
+                             .select("doc_id", "s.*"), "signatures")
     equal = ["n_shingles", "h1", "h2"]
     first = signed.where("n_shingles > 0").groupBy(*equal).agg(F.min("doc_id").alias("first_id"))
     signed_first = materialize(signed.join(first, equal, "left").select(
@@ -193,8 +195,9 @@ def near_duplicates(documents: DataFrame, percent: int = PERCENT) -> DataFrame:
     shared = banded.groupBy("bucket").count().where("count > 1").select("bucket")
     members = materialize(banded.join(shared, "bucket").select("bucket", "id"), "bucket-members")
     ids = materialize(members.select(F.col("id").alias("doc_id")).distinct(), "candidates")
-    sets = materialize(rows_with_ids(documents.select("doc_id", text), ids)
-                       .select(F.col("doc_id").alias("id"), _shingle_set("text").alias("values")), "shingle-sets")
+    with small_batches(documents.sparkSession):
+        sets = materialize(rows_with_ids(documents.select("doc_id", text), ids)
+                           .select(F.col("doc_id").alias("id"), _shingle_set("text").alias("values")), "shingle-sets")
     sets = sets.join(signed_first.select(F.col("doc_id").alias("id"), "sketch"), "id")
     groups = linked_groups(members, sets, percent, maybe_similar(percent))
     component = F.coalesce("component", "first_id")
